@@ -28,7 +28,7 @@ def feature_top_materials(metrics_all: DataFrame, top_n: int = TOP_N) -> DataFra
     return ranked.select(F.row_number().over(w).cast("int").alias("rank"), "material_id", "total_sold_quantity")
 
 
-def customer_features(metrics_all: DataFrame, top_n: int = TOP_N) -> DataFrame:
+def customer_features(metrics_all: DataFrame, top_n: int = TOP_N, period_col: str | None = None) -> DataFrame:
     """Per customer: totals, active materials, concentration, weighted and maximum free-goods
     ratio, average order size and the quantities of the overall top materials.
 
@@ -36,7 +36,9 @@ def customer_features(metrics_all: DataFrame, top_n: int = TOP_N) -> DataFrame:
     material and Q = sum q: concentration = sum (q/Q)^2, weighted ratio = sum(r*q)/Q and average
     size = Q / sum n, each 0 when its denominator is 0. ``foc_ratio`` repeats the weighted
     ratio. The top-material table has at most ``top_n`` rows, so it is broadcast.
+    With ``period_col`` the features are computed per customer and period.
     """
+    keys = [KEY] + ([period_col] if period_col else [])
     q = F.col("total_sold_quantity")
     n = F.col("total_sold_transactions")
     r = F.coalesce(F.col("foc_ratio"), F.lit(0.0))
@@ -53,10 +55,10 @@ def customer_features(metrics_all: DataFrame, top_n: int = TOP_N) -> DataFrame:
     for i in range(1, top_n + 1):
         aggs.append(F.coalesce(F.sum(F.when(F.col("rank") == i, q)), F.lit(0)).cast("bigint").alias(f"top_{i}_material_quantity"))
         aggs.append(F.coalesce(F.sum(F.when(F.col("rank") == i, n)), F.lit(0)).cast("bigint").alias(f"top_{i}_material_transactions"))
-    g = rows.groupBy(KEY).agg(*aggs)
+    g = rows.groupBy(*keys).agg(*aggs)
     Qd = F.col("_Q").cast("double")
     weighted = F.coalesce(F.try_divide(F.col("_RQ"), Qd), F.lit(0.0))
-    out = [KEY,
+    out = [*keys,
            F.col("_Q").alias("total_sold_quantity"),
            F.col("_N").alias("total_sold_transactions"),
            "active_materials_count",
