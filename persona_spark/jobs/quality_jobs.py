@@ -119,3 +119,89 @@ def check_expression(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def raw_validation_suite(spark: SparkSession, base_dir: str) -> DataFrame:
     return q.raw_validation_suite(raw_tables(spark, base_dir))
+
+
+# --------------------------------------------------------------------------- reference SQL (DuckDB)
+
+_EMAIL = q.EMAIL_PATTERN.replace("'", "''")
+
+EMAIL_PATTERN_FAILURES_SQL = f"""
+SELECT 'raw_customer' AS table_name, 'email' AS column_name, count(email) AS checked,
+       count(*) FILTER (WHERE email IS NOT NULL AND NOT regexp_full_match(email, '{_EMAIL}')) AS failing,
+       count(*) FILTER (WHERE email IS NOT NULL AND NOT regexp_full_match(email, '{_EMAIL}')) = 0 AS success
+FROM raw_customer
+"""
+
+
+def _range_sql(table: str, column: str, lo, hi) -> str:
+    out = " OR ".join(([f"{column} < {lo}"] if lo is not None else []) + ([f"{column} > {hi}"] if hi is not None else []))
+    return (f"SELECT '{table}' AS table_name, '{column}' AS column_name, CAST({lo if lo is not None else 'NULL'} AS DOUBLE) "
+            f"AS min_value, CAST({hi if hi is not None else 'NULL'} AS DOUBLE) AS max_value, count({column}) AS checked, "
+            f"count(*) FILTER (WHERE {out}) AS failing, count(*) FILTER (WHERE {out}) = 0 AS success FROM {table}")
+
+
+VALUES_OUTSIDE_RANGES_SQL = "\nUNION ALL\n".join(
+    _range_sql(t, c, lo, hi) for t, qty in (("raw_sales_quantity", "quantity"), ("raw_free_of_charge_quantity", "quantity_foc"))
+    for c, lo, hi in (("month", 1, 12), ("year", 2020, 2024), (qty, 1, None)))
+
+_CODES = ", ".join(f"'{c}'" for c in q.MATERIAL_CODES)
+VALUES_OUTSIDE_SETS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, count({c}) AS checked, "
+    f"count(*) FILTER (WHERE {c} NOT IN ({vals})) AS failing, "
+    f"count(DISTINCT {c}) FILTER (WHERE {c} NOT IN ({vals})) AS distinct_failing, "
+    f"count(*) FILTER (WHERE {c} NOT IN ({vals})) = 0 AS success FROM {t}"
+    for t in ("raw_sales_quantity", "raw_free_of_charge_quantity")
+    for c, vals in (("material_code", _CODES), ("month", ", ".join(str(m) for m in q.MONTHS))))
+
+_RAW_COLUMNS = {"raw_customer": ["customer_id", "first_name", "last_name", "company", "email", "country", "city", "phone",
+                                 "support_rep_id"],
+                "raw_sales_quantity": ["customer_id", "year", "month", "material_code", "quantity"],
+                "raw_free_of_charge_quantity": ["customer_id", "year", "month", "material_code", "quantity_foc"]}
+NULL_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS null_count, "
+    f"count(*) AS row_count, count(*) FILTER (WHERE {c} IS NULL) = 0 AS success FROM {t}"
+    for t, cols in _RAW_COLUMNS.items() for c in cols)
+
+DUPLICATE_KEYS_SQL = """
+SELECT 'raw_customer' AS table_name, 'customer_id' AS columns, count(customer_id) AS non_null_rows,
+       count(DISTINCT customer_id) AS distinct_values, count(customer_id) - count(DISTINCT customer_id) AS duplicates,
+       count(customer_id) = count(DISTINCT customer_id) AS success FROM raw_customer
+UNION ALL
+SELECT 'raw_customer', 'email', count(email), count(DISTINCT email), count(email) - count(DISTINCT email),
+       count(email) = count(DISTINCT email) FROM raw_customer
+UNION ALL
+SELECT 'raw_sales_quantity', 'customer_id,year,month,material_code', n, d, n - d, n = d
+FROM (SELECT (SELECT count(*) FROM raw_sales_quantity
+              WHERE NOT (customer_id IS NULL AND year IS NULL AND month IS NULL AND material_code IS NULL)) AS n,
+             (SELECT count(*) FROM (SELECT DISTINCT customer_id, year, month, material_code FROM raw_sales_quantity
+              WHERE NOT (customer_id IS NULL AND year IS NULL AND month IS NULL AND material_code IS NULL))) AS d)
+"""
+
+ROW_COUNT_DIFFERENCES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, CAST({e} AS BIGINT) AS expected, count(*) AS observed, "
+    f"count(*) - {e} AS difference, count(*) = {e} AS success FROM {t}" for t, e in CONTRACT_ROW_COUNTS.items())
+
+ROW_COUNTS_IN_BOUNDS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, CAST({lo} AS BIGINT) AS min_rows, CAST({hi} AS BIGINT) AS max_rows, "
+    f"count(*) AS observed, count(*) BETWEEN {lo} AND {hi} AS success FROM {t}"
+    for t, (lo, hi) in CONTRACT_ROW_BOUNDS.items())
+
+ORPHAN_KEYS_SQL = """
+SELECT 'raw_sales_quantity.customer_id' AS child, 'raw_customer.customer_id' AS parent,
+       (SELECT count(*) FROM raw_sales_quantity WHERE customer_id IS NOT NULL) AS checked_rows,
+       count(*) AS orphan_rows, count(DISTINCT customer_id) AS orphan_keys, count(*) = 0 AS success
+FROM raw_sales_quantity s WHERE customer_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM raw_customer c WHERE c.customer_id = s.customer_id)
+UNION ALL
+SELECT 'raw_free_of_charge_quantity.customer_id', 'raw_customer.customer_id',
+       (SELECT count(*) FROM raw_free_of_charge_quantity WHERE customer_id IS NOT NULL),
+       count(*), count(DISTINCT customer_id), count(*) = 0
+FROM raw_free_of_charge_quantity s WHERE customer_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM raw_customer c WHERE c.customer_id = s.customer_id)
+UNION ALL
+SELECT 'trace_spans.parent_span_id', 'trace_spans.span_id',
+       (SELECT count(*) FROM trace_spans WHERE parent_span_id IS NOT NULL),
+       count(*), count(DISTINCT parent_span_id), count(*) = 0
+FROM trace_spans s WHERE parent_span_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM trace_spans p WHERE p.span_id = s.parent_span_id)
+"""

@@ -36,6 +36,27 @@ def preview_sample(spark: SparkSession, base_dir: str, n: int = 5, seed: int = 4
     return rel.preview_sample(read_table(spark, base_dir, "operation_log"), n, seed, key="event_id")
 
 
+MATERIAL_CODE_STATISTICS_SQL = """
+SELECT material_code, count(*) AS row_count, CAST(sum(quantity) AS BIGINT) AS quantity_sum, avg(quantity) AS quantity_mean,
+       stddev_samp(quantity) AS quantity_std, var_samp(quantity) AS quantity_var,
+       CAST(median(quantity) AS DOUBLE) AS quantity_median, count(DISTINCT customer_id) AS customer_id_nunique
+FROM raw_sales_quantity WHERE material_code IS NOT NULL GROUP BY material_code
+"""
+
+DISTINCT_SALES_ROWS_SQL = "SELECT DISTINCT * FROM raw_sales_quantity"
+
+SALES_WITH_CUSTOMERS_SQL = """
+SELECT s.customer_id, s.year, s.month, s.material_code, s.quantity, c.first_name, c.last_name, c.company, c.email,
+       c.country, c.city, c.phone, c.support_rep_id
+FROM raw_sales_quantity s JOIN raw_customer c ON s.customer_id IS NOT DISTINCT FROM c.customer_id
+"""
+
+POSITIVE_SALES_NORMALISED_SQL = """
+SELECT customer_id, year, month, upper(trim(material_code)) AS material_code, quantity
+FROM raw_sales_quantity WHERE quantity > 0
+"""
+
+
 def approx_order_size_quantiles(spark: SparkSession, base_dir: str, accuracy: int = 10_000) -> DataFrame:
     """Approximate median and 90th percentile of paid order size per customer (mergeable sketch)."""
     sales = inputs.unified(spark, base_dir).where(F.col("is_valid") & (F.col("transaction_type") == "sales"))
