@@ -20,6 +20,8 @@ from .features import customer_features
 from ..operators import quality as q
 from ..operators.relational import preview_sample
 from ..sources import formats
+from ..sources.tables import SOURCE_ROW, with_source_row
+from ..session import path_exists
 
 RAW_SCHEMAS = {
     "raw_customer": T.StructType([
@@ -95,7 +97,10 @@ def raw_ingest(wh_: Warehouse, sources: dict[str, str], expected: dict[str, int]
     """Load each source into the raw layer, gated on its own.
 
     A table is rejected when missing, empty, of the wrong count (when one is expected) or,
-    for customers, with a null key; a rejected table leaves the raw layer unchanged.
+    for customers, with a null key; a rejected table leaves the raw layer unchanged. Loaded
+    rows keep their values and gain one lineage column, ``source_row`` (source file and row
+    index), from which staging derives stable transaction ids however often the raw layer is
+    rewritten.
     """
     expected = expected or {}
     rows = []
@@ -119,7 +124,7 @@ def raw_ingest(wh_: Warehouse, sources: dict[str, str], expected: dict[str, int]
         elif null_keys:
             reason = "null_key"
         if reason is None:
-            wh_.write_table(table, df)
+            wh_.write_table(table, with_source_row(df))
         rows.append((table, n, exp, null_keys, "REJECTED" if reason else "LOADED", reason))
     return wh_.spark.createDataFrame(rows, "table_name string, row_count bigint, expected_count bigint, "
                                            "null_keys bigint, status string, reason string")
@@ -187,8 +192,8 @@ def build_models(wh_: Warehouse, layer: str = "all") -> DataFrame:
 
 
 def _with_row_source(df: DataFrame) -> DataFrame:
-    from ..sources.tables import with_source_row
-    return with_source_row(df)
+    """Raw tables written by :func:`raw_ingest` carry their source position already."""
+    return df if SOURCE_ROW in df.columns else with_source_row(df)
 
 
 def _model_checks(name: str, df: DataFrame, models: dict[str, DataFrame]) -> tuple[int, int]:
@@ -237,12 +242,10 @@ def daily_refresh(wh_: Warehouse, sources: dict[str, str], run_date: str, stop_a
     """
     ledger_path = f"{wh_.root}/_ledger/run_date={run_date}"
     done: dict[str, tuple] = {}
-    try:
+    if path_exists(wh_.spark, ledger_path):
         for r in wh_.spark.read.schema(LEDGER_SCHEMA).json(ledger_path).collect():
             if r["status"] == "SUCCESS":
                 done[r["stage"]] = (r["status"], r["rows_out"])
-    except Exception:
-        done = {}
     rows = []
     failed = False
     stopped = False
