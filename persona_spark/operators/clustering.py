@@ -1,10 +1,11 @@
 """k-means clustering and cluster metrics as DataFrame jobs.
 
-Points are rows ``(key, x array<double>)``. Centres are small (k x d numbers per fit) and are
-passed to executors as literal arrays, the way MLlib broadcasts its centres, so every Lloyd
-round is a single aggregation over the points with map-side partial sums. Many fits (several
-k, several starts) run together: each point is assigned for every fit in the same pass, so a
-sweep of 6 k values x 10 starts costs one job per round, not sixty.
+Points are rows ``(key, x array<double>)``. Centres are small (k x d numbers per fit) and ship
+with the task, the way MLlib broadcasts its centres. Every Lloyd round is one job: each
+partition assigns its points with a vectorised NumPy kernel (``mapInPandas``) and emits only
+per-(fit, cluster) partial sums, which Spark aggregates. Many fits (several k, several starts)
+run together: each point is assigned for every fit in the same pass, so a sweep of 6 k values
+x 10 starts costs one job per round, not sixty.
 
 k-means++ seeding draws each new centre with probability proportional to the squared distance
 to the centres chosen so far. The draw is distributed: every point gets the key
@@ -18,10 +19,13 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.ranking import global_positions
+from ..session import ship_package
 
 KEY = "customer_id"
 
@@ -72,19 +76,70 @@ class Fit:
     sizes: list[int] | None = None
 
 
+PARTIAL_SCHEMA = "fid int, cluster int, n long, sse double, far_d2 double, far array<double>, sums array<double>"
+
+
+def _stack(pdf) -> np.ndarray:
+    return np.stack(pdf["x"].to_numpy()).astype(np.float64) if len(pdf) else np.zeros((0, 0))
+
+
+def _squared_distances(x: np.ndarray, c: np.ndarray) -> np.ndarray:
+    """(points x centres) squared Euclidean distances, summed over dimensions in order."""
+    diff = x[:, None, :] - c[None, :, :]
+    sq = diff * diff
+    out = sq[:, :, 0].copy()
+    for i in range(1, sq.shape[2]):
+        out += sq[:, :, i]
+    return out
+
+
+def _partial_sums(fits: list[tuple[int, np.ndarray]]):
+    """Per-partition kernel: nearest centre of every point for every fit, and member sums."""
+    def run(batches):
+        acc = {}
+        for pdf in batches:
+            if not len(pdf):
+                continue
+            x = _stack(pdf)
+            for fid, c in fits:
+                k = len(c)
+                d2 = _squared_distances(x, c)
+                lab = d2.argmin(axis=1)
+                best = d2[np.arange(len(x)), lab]
+                a = acc.setdefault(fid, {"n": np.zeros(k, np.int64), "sse": np.zeros(k), "sums": np.zeros((k, x.shape[1])),
+                                         "far_d2": np.full(k, -1.0), "far": np.zeros((k, x.shape[1]))})
+                a["n"] += np.bincount(lab, minlength=k)
+                a["sse"] += np.bincount(lab, weights=best, minlength=k)
+                for i in range(x.shape[1]):
+                    a["sums"][:, i] += np.bincount(lab, weights=x[:, i], minlength=k)
+                for j in np.unique(lab):
+                    idx = np.flatnonzero(lab == j)
+                    top = idx[best[idx].argmax()]
+                    if best[top] > a["far_d2"][j]:
+                        a["far_d2"][j], a["far"][j] = best[top], x[top]
+        rows = []
+        for fid, a in acc.items():
+            for j in np.flatnonzero(a["n"]):
+                rows.append((fid, int(j), int(a["n"][j]), float(a["sse"][j]), float(a["far_d2"][j]),
+                             a["far"][j].tolist(), a["sums"][j].tolist()))
+        if rows:
+            yield pd.DataFrame(rows, columns=["fid", "cluster", "n", "sse", "far_d2", "far", "sums"])
+    return run
+
+
 def _lloyd_pass(points: DataFrame, fits: list[Fit], dim: int) -> dict:
-    """Assign every point for every fit and aggregate member sums per (fit, cluster)."""
-    cfgs = F.array(*[F.struct(F.lit(f.fit_id).alias("fid"), _lit_centres(f.centres).alias("c")) for f in fits])
-    per_fit = F.transform(cfgs, lambda cfg: F.struct(
-        cfg["fid"].alias("fid"),
-        F.array_min(F.transform(cfg["c"], lambda m, j: F.struct(_sqdist(F.col("x"), m).alias("d2"), j.alias("cluster")))).alias("b")))
-    rows = points.select("x", F.explode(per_fit).alias("a")).select(
-        "x", F.col("a.fid").alias("fid"), F.col("a.b.cluster").alias("cluster"), F.col("a.b.d2").alias("d2"))
-    aggs = [F.count(F.lit(1)).alias("n"), F.sum("d2").alias("sse"), F.max_by("x", "d2").alias("far"),
-            F.max("d2").alias("far_d2")]
-    aggs += [F.sum(F.col("x")[i]).alias(f"s{i}") for i in range(dim)]
+    """Assign every point for every fit and aggregate member sums per (fit, cluster).
+
+    Each partition sums its members locally (vectorised); only (fit, cluster) partial rows
+    are shuffled, as in MLlib's k-means.
+    """
+    ship_package(points.sparkSession)
+    kernel = _partial_sums([(f.fit_id, np.array(f.centres, dtype=np.float64)) for f in fits])
+    part = points.select("x").mapInPandas(kernel, PARTIAL_SCHEMA)
+    aggs = [F.sum("n").alias("n"), F.sum("sse").alias("sse"), F.max_by("far", "far_d2").alias("far"),
+            F.max("far_d2").alias("far_d2")] + [F.sum(F.col("sums")[i]).alias(f"s{i}") for i in range(dim)]
     out = {}
-    for r in rows.groupBy("fid", "cluster").agg(*aggs).collect():
+    for r in part.groupBy("fid", "cluster").agg(*aggs).collect():
         out[(r["fid"], r["cluster"])] = r
     return out
 
@@ -133,32 +188,64 @@ def run_lloyd(points: DataFrame, fits: list[Fit], dim: int, max_rounds: int = 30
 
 # --------------------------------------------------------------------------- seeding
 
-def _uniform(seed: int, step: int, key: str) -> Column:
-    """A repeatable uniform draw in (0, 1) from a seed, a step and the point key."""
-    h = F.pmod(F.xxhash64(F.lit(seed), F.lit(step), F.col(key)), F.lit(1 << 53))
-    return (h.cast("double") + 0.5) / float(1 << 53)
+_M64 = (1 << 64) - 1
+
+
+def _mix64(z: np.ndarray) -> np.ndarray:
+    """splitmix64 finaliser on uint64 arrays (wrapping arithmetic)."""
+    z = (z ^ (z >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    z = (z ^ (z >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return z ^ (z >> np.uint64(31))
+
+
+def uniform_draws(keys: np.ndarray, seed: int, step: int) -> np.ndarray:
+    """Repeatable uniforms in (0, 1) from integer point keys, a seed and a step."""
+    base = np.uint64((seed * 0x9E3779B97F4A7C15 + step * 0x632BE59BD9B4E019) & _M64)
+    with np.errstate(over="ignore"):
+        z = _mix64(keys.astype(np.int64).view(np.uint64) + base)
+    return ((z >> np.uint64(11)).astype(np.float64) + 0.5) / float(1 << 53)
+
+
+def _draw_kernel(todo: list[tuple[int, int, list[list[float]]]], step: int, key: str):
+    """Per-partition kernel: each fit's best key -ln(u)/D^2 (or u for the first centre)."""
+    def run(batches):
+        best: dict[int, tuple[float, list]] = {}
+        for pdf in batches:
+            if not len(pdf):
+                continue
+            x = _stack(pdf)
+            keys = pdf[key].to_numpy()
+            for fid, seed, chosen in todo:
+                u = uniform_draws(keys, seed, step)
+                if not chosen:
+                    score = u
+                else:
+                    d2 = _squared_distances(x, np.array(chosen)).min(axis=1)
+                    with np.errstate(divide="ignore"):
+                        score = np.where(d2 > 0, -np.log(u) / np.where(d2 > 0, d2, 1.0), np.inf)
+                i = int(score.argmin())
+                if np.isfinite(score[i]) and (fid not in best or score[i] < best[fid][0]):
+                    best[fid] = (float(score[i]), x[i].tolist())
+        if best:
+            yield pd.DataFrame([(f, s, v) for f, (s, v) in best.items()], columns=["fid", "score", "x"])
+    return run
 
 
 def kmeans_pp_init(points: DataFrame, specs: list[tuple[int, int, int]], key: str = KEY) -> list[Fit]:
-    """k-means++ centres for each (fit_id, k, seed), all fits drawn in the same passes."""
+    """k-means++ centres for each (fit_id, k, seed), all fits drawn in the same passes.
+
+    Point keys must be integers; they seed the repeatable draws.
+    """
+    ship_package(points.sparkSession)
     chosen: dict[int, list[list[float]]] = {fid: [] for fid, _, _ in specs}
     kmax = max(k for _, k, _ in specs)
     for step in range(kmax):
         todo = [(fid, k, seed) for fid, k, seed in specs if len(chosen[fid]) < k]
         if not todo:
             break
-        entries = []
-        for fid, k, seed in todo:
-            u = _uniform(seed, step, key)
-            if step == 0:
-                score = u
-            else:
-                d2 = nearest(F.col("x"), chosen[fid])["d2"]
-                score = F.when(d2 > 0, -F.log(u) / d2)
-            entries.append(F.struct(F.lit(fid).alias("fid"), score.alias("score")))
-        rows = points.select("x", F.explode(F.array(*entries)).alias("e")).select(
-            "x", F.col("e.fid").alias("fid"), F.col("e.score").alias("score"))
-        picks = rows.where(F.col("score").isNotNull()).groupBy("fid").agg(F.min_by("x", "score").alias("x")).collect()
+        kernel = _draw_kernel([(fid, seed, chosen[fid]) for fid, _, seed in todo], step, key)
+        part = points.select(key, "x").mapInPandas(kernel, "fid int, score double, x array<double>")
+        picks = part.groupBy("fid").agg(F.min_by("x", "score").alias("x")).collect()
         got = {r["fid"]: list(r["x"]) for r in picks}
         for fid, k, seed in todo:
             if fid in got:
@@ -254,6 +341,26 @@ def calinski_harabasz(labelled: DataFrame, dim: int) -> float | None:
     return (between / (k - 1)) / (within / (n - k))
 
 
+def _block_distance_sums(batches):
+    """Per block pair: for each left point, the sum of distances to the right block's members of
+    each cluster, and their count (vectorised, one distance matrix per pair)."""
+    for pdf in batches:
+        out = []
+        for lm, rm in zip(pdf["lm"], pdf["rm"]):
+            lk = np.array([m["k"] for m in lm], dtype=np.int64)
+            lc = np.array([m["c"] for m in lm], dtype=np.int64)
+            lx = np.array([m["x"] for m in lm], dtype=np.float64)
+            rc = np.array([m["c"] for m in rm], dtype=np.int64)
+            rx = np.array([m["x"] for m in rm], dtype=np.float64)
+            dist = np.sqrt(_squared_distances(lx, rx))
+            for c in np.unique(rc):
+                mask = rc == c
+                s = dist[:, mask].sum(axis=1)
+                out.append(pd.DataFrame({"k": lk, "cluster": lc, "c2": int(c), "s": s, "c": int(mask.sum())}))
+        if out:
+            yield pd.concat(out, ignore_index=True)
+
+
 def silhouette_frame(labelled: DataFrame, key: str = KEY, block_size: int = 1024) -> DataFrame:
     """Per-point silhouette, exactly, with Euclidean distance.
 
@@ -265,20 +372,18 @@ def silhouette_frame(labelled: DataFrame, key: str = KEY, block_size: int = 1024
     """
     n = labelled.count()
     n_blocks = max(1, math.ceil(n / block_size))
-    ks = sorted(r["cluster"] for r in labelled.select("cluster").distinct().collect())
-    k_max = (max(ks) + 1) if ks else 1
+    ship_package(labelled.sparkSession)
+    members = F.collect_list(F.struct(F.col(key).alias("k"), F.col("cluster").alias("c"), F.col("x").alias("x")))
     blocks = (labelled.withColumn("block", F.pmod(F.xxhash64(F.col(key)), F.lit(n_blocks)))
-              .groupBy("block").agg(F.collect_list(F.struct("cluster", "x")).alias("members")))
-    probes = labelled.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)).cast("array<bigint>")))
-    zero = F.array_repeat(F.struct(F.lit(0.0).alias("s"), F.lit(0).cast("bigint").alias("c")), k_max)
-
-    def add(acc, m):
-        d = F.sqrt(_sqdist(F.col("x"), m["x"]))
-        return F.transform(acc, lambda e, j: F.when(j == m["cluster"], F.struct((e["s"] + d).alias("s"), (e["c"] + 1).alias("c"))).otherwise(e))
-
-    sums = probes.join(blocks, "block").select(key, "cluster", F.aggregate("members", zero, add).alias("acc"))
-    per = (sums.select(key, "cluster", F.posexplode("acc").alias("c2", "e"))
-           .groupBy(key, "cluster", "c2").agg(F.sum("e.s").alias("s"), F.sum("e.c").alias("c")))
+              .groupBy("block").agg(members.alias("m")))
+    # Every block meets every block once: B^2 rows, each with two bounded member lists.
+    left = blocks.select(F.col("block").alias("lb"), F.col("m").alias("lm"),
+                         F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)).cast("array<bigint>")).alias("rb"))
+    right = blocks.select(F.col("block").alias("rb"), F.col("m").alias("rm"))
+    pairs = left.join(right, "rb").select("lm", "rm")
+    sums = pairs.mapInPandas(_block_distance_sums, "k long, cluster int, c2 int, s double, c long") \
+        .withColumnRenamed("k", key)
+    per = sums.groupBy(key, "cluster", "c2").agg(F.sum("s").alias("s"), F.sum("c").alias("c"))
     own = F.col("cluster") == F.col("c2")
     point = per.groupBy(key, "cluster").agg(
         F.max(F.when(own, F.col("s"))).alias("own_s"),
