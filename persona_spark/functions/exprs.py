@@ -14,9 +14,13 @@ def col_of(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# White-space characters removed by trimming: space, tab, line feed, vertical tab, form feed, return.
+WHITE_SPACE = " \t\n\x0b\f\r"
+
+
 def trim_ws(c: str | Column) -> Column:
     """Remove leading and trailing white space (not only the space character)."""
-    return F.regexp_replace(col_of(c), r"^\s+|\s+$", "")
+    return F.btrim(col_of(c), F.lit(WHITE_SPACE))
 
 
 def blank_to_null(c: str | Column) -> Column:

@@ -133,8 +133,11 @@ def raw_ingest(wh_: Warehouse, sources: dict[str, str], expected: dict[str, int]
 # --------------------------------------------------------------------------- model layers
 
 def _checks(df: DataFrame, not_null: list[str] = (), unique: list[str] = (),
-            accepted: dict[str, list] | None = None) -> tuple[int, int]:
-    """Run a model's data checks in one aggregate; returns (checks run, checks failed)."""
+            accepted: dict[str, list] | None = None) -> tuple[int, int, int]:
+    """Count a model's rows and run its data checks in the same aggregate.
+
+    Returns (rows, checks run, checks failed).
+    """
     exprs = []
     for c in not_null:
         exprs.append(F.count_if(F.col(c).isNull()))
@@ -142,10 +145,8 @@ def _checks(df: DataFrame, not_null: list[str] = (), unique: list[str] = (),
         exprs.append(F.count(c) - F.count_distinct(c))
     for c, vals in (accepted or {}).items():
         exprs.append(F.count_if(F.col(c).isNotNull() & ~F.col(c).isin(vals)))
-    if not exprs:
-        return 0, 0
-    got = df.agg(*[e.alias(f"e{i}") for i, e in enumerate(exprs)]).first()
-    return len(exprs), sum(1 for i in range(len(exprs)) if got[f"e{i}"])
+    got = df.agg(F.count(F.lit(1)).alias("n"), *[e.alias(f"e{i}") for i, e in enumerate(exprs)]).first()
+    return got["n"], len(exprs), sum(1 for i in range(len(exprs)) if got[f"e{i}"])
 
 
 def build_models(wh_: Warehouse, layer: str = "all") -> DataFrame:
@@ -170,23 +171,30 @@ def build_models(wh_: Warehouse, layer: str = "all") -> DataFrame:
     built_marts = False
     rows = []
     for lay, name, mat in sorted(wanted, key=lambda m: order[m[1]]):
+        if name == "customer_analytics" or (lay == "marts" and not built_marts):
+            # One row per customer: checkpointed once so its checks, the dimension's score and
+            # the dimension's rows do not each recompute it from the raw lines.
+            if "customer_analytics_rows" not in models:
+                models["customer_analytics_rows"] = models["customer_analytics"].checkpoint()
         if lay == "marts" and not built_marts:
-            dim_c = wh.dim_customers(models["stg_customers"], models["customer_analytics"])
+            dim_c = wh.dim_customers(models["stg_customers"], models["customer_analytics_rows"])
             wh_.write_table("dim_customers", dim_c)
             models["dim_customers"] = wh_.read("dim_customers")
             wh_.write_table("dim_material", wh.dim_material(models["transactions_unified"]))
             models["dim_material"] = wh_.read("dim_material")
             wh_.write_table("fct_transactions", wh.fct_transactions(models["transactions_unified"], models["dim_customers"]))
             models["fct_transactions"] = wh_.read("fct_transactions")
-            metrics = wh.customer_material_metrics(models["transactions_unified"], "all")
+            # One row per (customer, material): checkpointed so the material list and the wide
+            # summary read it instead of the raw lines twice.
+            metrics = wh.customer_material_metrics(models["transactions_unified"], "all").checkpoint()
             wh_.write_table("customer_summary", wh.customer_summary(metrics))
             models["customer_summary"] = wh_.read("customer_summary")
             built_marts = True
-        df = models[name]
         if mat == "view":
-            wh_.create_view(name, df)
-        run, failed = _model_checks(name, df, models)
-        rows.append((lay, name, mat, df.count(), run, failed))
+            wh_.create_view(name, models[name])
+        df = models["customer_analytics_rows"] if name == "customer_analytics" else models[name]
+        n, run, failed = _model_checks(name, df, models)
+        rows.append((lay, name, mat, n, run, failed))
     return wh_.spark.createDataFrame(rows, "layer string, model_name string, materialization string, row_count bigint, "
                                            "checks_run bigint, checks_failed bigint")
 
@@ -196,7 +204,7 @@ def _with_row_source(df: DataFrame) -> DataFrame:
     return df if SOURCE_ROW in df.columns else with_source_row(df)
 
 
-def _model_checks(name: str, df: DataFrame, models: dict[str, DataFrame]) -> tuple[int, int]:
+def _model_checks(name: str, df: DataFrame, models: dict[str, DataFrame]) -> tuple[int, int, int]:
     if name == "stg_customers":
         return _checks(df, not_null=["customer_id"])
     if name == "stg_sales":
@@ -214,16 +222,16 @@ def _model_checks(name: str, df: DataFrame, models: dict[str, DataFrame]) -> tup
     if name == "dim_material":
         return _checks(df, not_null=["material_id"], unique=["material_id"])
     if name == "fct_transactions":
-        run, failed = _checks(df, not_null=["transaction_key"], unique=["transaction_key"],
-                              accepted={"transaction_type": [wh.SALES, wh.FOC]})
+        n, run, failed = _checks(df, not_null=["transaction_key"], unique=["transaction_key"],
+                                 accepted={"transaction_type": [wh.SALES, wh.FOC]})
         for col, parent, pcol in (("customer_key", "dim_customers", "customer_key"),
                                   ("material_id", "dim_material", "material_id")):
             run += 1
             failed += int(not q.orphans(df, col, models[parent], pcol).isEmpty())
-        return run, failed
+        return n, run, failed
     if name == "customer_summary":
         return _checks(df, not_null=["surrogate_id", "customer_id"], unique=["surrogate_id"])
-    return 0, 0
+    return _checks(df)
 
 
 # --------------------------------------------------------------------------- daily refresh

@@ -209,17 +209,34 @@ def dim_customers(stg_cust: DataFrame, analytics: DataFrame) -> DataFrame:
 
 
 def dim_material(unified: DataFrame) -> DataFrame:
-    """One row per material id of valid transactions: code, period range, totals and reach."""
+    """One row per material id of valid transactions: code, period range, totals and reach.
+
+    Aggregated in steps. The first groups the lines by (material, customer, code) with numeric
+    aggregates only, so it stays a hash aggregate that combines a large customer's lines on the
+    map side. The later steps (smallest code, customer reach) run on those few combined rows;
+    taking the minimum of a string over the raw lines would sort all of them instead.
+    """
     is_s = F.col("transaction_type") == SALES
     is_f = F.col("transaction_type") == FOC
-    return (unified.where(F.col("is_valid") & F.col("material_id").isNotNull())
-            .groupBy("material_id")
+    per_code = (unified.where(F.col("is_valid") & F.col("material_id").isNotNull())
+                .groupBy("material_id", "customer_id", "material_code")
+                .agg(F.min("period_key").alias("first_period"),
+                     F.max("period_key").alias("last_period"),
+                     F.sum(F.when(is_s, F.col("quantity"))).alias("sold"),
+                     F.sum(F.when(is_f, F.col("quantity"))).alias("foc")))
+    per_customer = (per_code.groupBy("material_id", "customer_id")
+                    .agg(F.min("material_code").alias("material_code"),
+                         F.min("first_period").alias("first_period"),
+                         F.max("last_period").alias("last_period"),
+                         F.sum("sold").alias("sold"),
+                         F.sum("foc").alias("foc")))
+    return (per_customer.groupBy("material_id")
             .agg(F.min("material_code").alias("material_code"),
-                 F.min("period_key").alias("first_period"),
-                 F.max("period_key").alias("last_period"),
-                 F.coalesce(F.sum(F.when(is_s, F.col("quantity"))), F.lit(0)).cast("bigint").alias("total_sold_quantity"),
-                 F.coalesce(F.sum(F.when(is_f, F.col("quantity"))), F.lit(0)).cast("bigint").alias("total_foc_quantity"),
-                 F.count_distinct("customer_id").alias("customer_count")))
+                 F.min("first_period").alias("first_period"),
+                 F.max("last_period").alias("last_period"),
+                 F.coalesce(F.sum("sold"), F.lit(0)).cast("bigint").alias("total_sold_quantity"),
+                 F.coalesce(F.sum("foc"), F.lit(0)).cast("bigint").alias("total_foc_quantity"),
+                 F.count("customer_id").alias("customer_count")))
 
 
 FACT_COLUMNS = ["transaction_key", "customer_key", "customer_id", "date_key", "period_key", "material_id",
@@ -269,26 +286,28 @@ def customer_summary(metrics: DataFrame, material_ids: list[int] | None = None)
     The material list is passed explicitly (sorted) so that the width is fixed and stored with
     any model fitted on it; when omitted it is read from the metrics (one small distinct).
     Empty cells are 0. ``surrogate_id`` is the md5 of customer and period; ``transaction_date``
-    is the period start.
+    is the period start. The metrics have one row per (customer, period, material), so the
+    pivot is one grouped aggregate of conditional picks, with the total in the same pass.
     """
     if material_ids is None:
         material_ids = sorted(r[0] for r in metrics.select("material_id").distinct().collect())
-    pivoted = (metrics.groupBy("customer_id", "period_start")
-               .pivot("material_id", material_ids)
-               .agg(F.first("total_sold_quantity").alias("q"), F.first("total_sold_transactions").alias("n"),
-                    F.first("foc_ratio").alias("r")))
-    totals = metrics.groupBy("customer_id", "period_start").agg(
-        (F.sum("total_sold_transactions") + F.sum("total_foc_transactions")).alias("total_transactions"))
-    cols = [F.md5(F.concat_ws("|", F.col("customer_id").cast("string"),
-                              F.coalesce(F.col("period_start").cast("string"), F.lit("all")))).alias("surrogate_id"),
-            "customer_id", F.col("period_start").alias("transaction_date")]
+    keys = ["customer_id", "period_start"]
+    aggs = []
     for m in material_ids:
-        cols += [F.coalesce(F.col(f"{m}_q"), F.lit(0)).cast("bigint").alias(f"mat_{m}_total_sold_quantity"),
-                 F.coalesce(F.col(f"{m}_n"), F.lit(0)).cast("bigint").alias(f"mat_{m}_total_sold_transactions"),
-                 F.coalesce(F.col(f"{m}_r"), F.lit(0.0)).alias(f"mat_{m}_foc_ratio")]
-    joined = pivoted.join(totals.withColumnsRenamed({"customer_id": "_c", "period_start": "_p"}),
-                          (pivoted["customer_id"] == F.col("_c")) & pivoted["period_start"].eqNullSafe(F.col("_p")))
-    return joined.select(*cols, "total_transactions")
+        this = F.col("material_id") == F.lit(m)
+        aggs += [F.coalesce(F.max(F.when(this, F.col("total_sold_quantity"))), F.lit(0)).cast("bigint")
+                 .alias(f"mat_{m}_total_sold_quantity"),
+                 F.coalesce(F.max(F.when(this, F.col("total_sold_transactions"))), F.lit(0)).cast("bigint")
+                 .alias(f"mat_{m}_total_sold_transactions"),
+                 F.coalesce(F.max(F.when(this, F.col("foc_ratio"))), F.lit(0.0)).alias(f"mat_{m}_foc_ratio")]
+    total = (F.sum("total_sold_transactions") + F.sum("total_foc_transactions")).alias("total_transactions")
+    wide = metrics.groupBy(*keys).agg(*aggs, total)
+    surrogate = F.md5(F.concat_ws("|", F.col("customer_id").cast("string"),
+                                  F.coalesce(F.col("period_start").cast("string"), F.lit("all"))))
+    return wide.select(surrogate.alias("surrogate_id"), "customer_id", F.col("period_start").alias("transaction_date"),
+                       *[f"mat_{m}_{c}" for m in material_ids
+                         for c in ("total_sold_quantity", "total_sold_transactions", "foc_ratio")],
+                       "total_transactions")
 
 
 def summary_to_long(summary: DataFrame) -> DataFrame:
