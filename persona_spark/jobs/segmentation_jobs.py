@@ -57,19 +57,24 @@ def kmeans_fixed_rounds(spark: SparkSession, base_dir: str, k: int = DEFAULT_K,
 def kmeans_fit(spark: SparkSession, base_dir: str, k: int | None = None, n_starts: int = 10, seed: int = 42) -> DataFrame:
     prep = Prepared(spark, base_dir)
     if k is None:
-        k = _chosen_k(_sweep_rows(prep, K_RANGE, n_starts, seed))
-    fit = km.fit_kmeans(prep.points, [k], n_starts, seed)[k]
+        # The sweep fits every k with the same seeds; the chosen k's fit is reused as is.
+        fits = km.fit_kmeans(prep.points, K_RANGE, n_starts, seed)
+        k = _chosen_k(_sweep_rows(prep, K_RANGE, n_starts, seed, fits))
+        fit = fits[k]
+    else:
+        fit = km.fit_kmeans(prep.points, [k], n_starts, seed)[k]
     return prep.labelled(fit.centres).select(KEY, "cluster", "distance")
 
 
 def _sweep_rows(prep: Prepared, ks: list[int], n_starts: int, seed: int, fits: dict | None = None) -> list[tuple]:
+    """(k, inertia, silhouette, Calinski-Harabasz) per k; every k's labels are scored together."""
     fits = fits or km.fit_kmeans(prep.points, ks, n_starts, seed)
-    rows = []
-    for k in ks:
-        lab = prep.labelled(fits[k].centres).checkpoint()
-        _, s = km.silhouette(lab)
-        rows.append((k, float(fits[k].inertia), s, km.calinski_harabasz(lab, prep.dim)))
-    return rows
+    cols = [f"cluster_{k}" for k in ks]
+    labelled = prep.points.select(KEY, "x", *[km.nearest(F.col("x"), fits[k].centres)["cluster"].cast("int").alias(c)
+                                              for k, c in zip(ks, cols)]).checkpoint()
+    _, sils = km.silhouettes(labelled, cols)
+    chs = km.calinski_harabasz_many(labelled, cols, prep.dim)
+    return [(k, float(fits[k].inertia), sils[i], chs[i]) for i, k in enumerate(ks)]
 
 
 def _chosen_k(rows: list[tuple]) -> int:

@@ -329,51 +329,51 @@ def inertia(labelled: DataFrame, dim: int) -> float:
 def calinski_harabasz(labelled: DataFrame, dim: int) -> float | None:
     """(B / (k - 1)) / (W / (n - k)); null when k < 2 or n = k; 1 when W = 0."""
     stats = cluster_stats(labelled, dim)
-    k = len(stats)
-    n = sum(s[0] for s in stats.values())
-    if k < 2 or n == k:
+    if len(stats) < 2:
         return None
-    overall = [sum(s[0] * s[1][i] for s in stats.values()) / n for i in range(dim)]
-    between = sum(s[0] * sum((s[1][i] - overall[i]) ** 2 for i in range(dim)) for s in stats.values())
-    within = inertia(labelled, dim)
-    if within == 0:
-        return 1.0
-    return (between / (k - 1)) / (within / (n - k))
+    return _ch_index(stats, inertia(labelled, dim), dim)
 
 
 def _block_distance_sums(batches):
-    """Per block pair: for each left point, the sum of distances to the right block's members of
-    each cluster, and their count (vectorised, one distance matrix per pair)."""
+    """Per block pair: for each left point and each labelling, the sum of distances to the right
+    block's members of each cluster, and their count.
+
+    One distance matrix per pair serves every labelling, so several clusterings of the same
+    points (a sweep over k) cost one quadratic pass.
+    """
     for pdf in batches:
         out = []
         for lm, rm in zip(pdf["lm"], pdf["rm"]):
             lk = np.array([m["k"] for m in lm], dtype=np.int64)
-            lc = np.array([m["c"] for m in lm], dtype=np.int64)
+            lc = np.array([m["c"] for m in lm], dtype=np.int64).reshape(len(lm), -1)
             lx = np.array([m["x"] for m in lm], dtype=np.float64)
-            rc = np.array([m["c"] for m in rm], dtype=np.int64)
+            rc = np.array([m["c"] for m in rm], dtype=np.int64).reshape(len(rm), -1)
             rx = np.array([m["x"] for m in rm], dtype=np.float64)
             dist = np.sqrt(_squared_distances(lx, rx))
-            for c in np.unique(rc):
-                mask = rc == c
-                s = dist[:, mask].sum(axis=1)
-                out.append(pd.DataFrame({"k": lk, "cluster": lc, "c2": int(c), "s": s, "c": int(mask.sum())}))
+            for j in range(lc.shape[1]):
+                for c in np.unique(rc[:, j]):
+                    mask = rc[:, j] == c
+                    s = dist[:, mask].sum(axis=1)
+                    out.append(pd.DataFrame({"j": j, "k": lk, "cluster": lc[:, j], "c2": int(c), "s": s,
+                                             "c": int(mask.sum())}))
         if out:
             yield pd.concat(out, ignore_index=True)
 
 
-def silhouette_frame(labelled: DataFrame, key: str = KEY, block_size: int = 1024) -> DataFrame:
-    """Per-point silhouette, exactly, with Euclidean distance.
+def silhouette_frames(labelled: DataFrame, label_cols: list[str], key: str = KEY, block_size: int = 1024) -> DataFrame:
+    """Per-point silhouette for each labelling of the same points, exactly, Euclidean.
 
     The distance sums are computed block by block: points are hashed into blocks of about
     ``block_size`` and every point meets every block once, summing its distances to that
-    block's members per cluster inside one expression. The work is quadratic, as the
-    definition is, but no pair is ever a row: a point produces one row per block.
-    Returns (key, cluster, s).
+    block's members per cluster inside one vectorised kernel. The work is quadratic, as the
+    definition is, but no pair is ever a row: a point produces one row per block, labelling
+    and cluster. Returns (j, key, cluster, s) with j the position in ``label_cols``.
     """
     n = labelled.count()
     n_blocks = max(1, math.ceil(n / block_size))
     ship_package(labelled.sparkSession)
-    members = F.collect_list(F.struct(F.col(key).alias("k"), F.col("cluster").alias("c"), F.col("x").alias("x")))
+    labels = F.array(*[F.col(c).cast("int") for c in label_cols])
+    members = F.collect_list(F.struct(F.col(key).alias("k"), labels.alias("c"), F.col("x").alias("x")))
     blocks = (labelled.withColumn("block", F.pmod(F.xxhash64(F.col(key)), F.lit(n_blocks)))
               .groupBy("block").agg(members.alias("m")))
     # Every block meets every block once: B^2 rows, each with two bounded member lists.
@@ -381,27 +381,83 @@ def silhouette_frame(labelled: DataFrame, key: str = KEY, block_size: int = 1024
                          F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)).cast("array<bigint>")).alias("rb"))
     right = blocks.select(F.col("block").alias("rb"), F.col("m").alias("rm"))
     pairs = left.join(right, "rb").select("lm", "rm")
-    sums = pairs.mapInPandas(_block_distance_sums, "k long, cluster int, c2 int, s double, c long") \
+    sums = pairs.mapInPandas(_block_distance_sums, "j int, k long, cluster int, c2 int, s double, c long") \
         .withColumnRenamed("k", key)
-    per = sums.groupBy(key, "cluster", "c2").agg(F.sum("s").alias("s"), F.sum("c").alias("c"))
+    per = sums.groupBy("j", key, "cluster", "c2").agg(F.sum("s").alias("s"), F.sum("c").alias("c"))
     own = F.col("cluster") == F.col("c2")
-    point = per.groupBy(key, "cluster").agg(
+    point = per.groupBy("j", key, "cluster").agg(
         F.max(F.when(own, F.col("s"))).alias("own_s"),
         F.max(F.when(own, F.col("c"))).alias("own_c"),
         F.min(F.when(~own & (F.col("c") > 0), F.col("s") / F.col("c"))).alias("b"))
     a = F.col("own_s") / (F.col("own_c") - 1)
     mx = F.greatest(a, F.col("b"))
     s = F.when((F.col("own_c") <= 1) | F.col("b").isNull() | (mx == 0), F.lit(0.0)).otherwise((F.col("b") - a) / mx)
-    return point.select(key, "cluster", s.alias("s"))
+    return point.select("j", key, "cluster", s.alias("s"))
+
+
+def silhouette_frame(labelled: DataFrame, key: str = KEY, block_size: int = 1024) -> DataFrame:
+    """Per-point silhouette of the ``cluster`` labelling: (key, cluster, s)."""
+    return silhouette_frames(labelled, ["cluster"], key, block_size).drop("j")
+
+
+def silhouettes(labelled: DataFrame, label_cols: list[str], key: str = KEY) -> tuple[int, list[float | None]]:
+    """(n_points, mean silhouette per labelling); a score is null with fewer than two clusters."""
+    counts = labelled.agg(F.count(F.lit(1)).alias("n"),
+                          *[F.count_distinct(c).alias(f"k{i}") for i, c in enumerate(label_cols)]).first()
+    scored = [i for i in range(len(label_cols)) if counts[f"k{i}"] >= 2]
+    if not scored:
+        return counts["n"], [None] * len(label_cols)
+    frame = silhouette_frames(labelled, [label_cols[i] for i in scored], key)
+    means = {r["j"]: r["s"] for r in frame.groupBy("j").agg(F.avg("s").alias("s")).collect()}
+    out: list[float | None] = [None] * len(label_cols)
+    for j, i in enumerate(scored):
+        out[i] = float(means[j])
+    return counts["n"], out
 
 
 def silhouette(labelled: DataFrame, key: str = KEY) -> tuple[int, float | None]:
     """(n_points, mean silhouette); the score is null with fewer than two non-empty clusters."""
-    n = labelled.count()
-    k = labelled.select("cluster").distinct().count()
-    if k < 2:
-        return n, None
-    return n, float(silhouette_frame(labelled, key).select(F.avg("s")).first()[0])
+    n, s = silhouettes(labelled, ["cluster"], key)
+    return n, s[0]
+
+
+def calinski_harabasz_many(labelled: DataFrame, label_cols: list[str], dim: int) -> list[float | None]:
+    """Calinski-Harabasz index of each labelling of the same points, in two passes for all.
+
+    The first pass gives each cluster's size and mean, the second the within-cluster sum of
+    squares around those means; both group by (labelling, cluster), so their state is
+    k x dimensions numbers per labelling.
+    """
+    long = labelled.select("x", F.explode(F.array(*[
+        F.struct(F.lit(i).alias("j"), F.col(c).cast("int").alias("cluster")) for i, c in enumerate(label_cols)])).alias("l")) \
+        .select("x", "l.j", "l.cluster")
+    aggs = [F.count(F.lit(1)).alias("n")] + [F.avg(F.col("x")[i]).alias(f"m{i}") for i in range(dim)]
+    stats: dict[tuple[int, int], tuple[int, list[float]]] = {
+        (r["j"], r["cluster"]): (r["n"], [r[f"m{i}"] for i in range(dim)])
+        for r in long.groupBy("j", "cluster").agg(*aggs).collect()}
+    if not stats:
+        return [None] * len(label_cols)
+    keys = sorted(stats)
+    centre = F.create_map(*[x for jc in keys for x in (F.lit(jc[0] * 1_000_000 + jc[1]), _lit_vec(stats[jc][1]))])
+    within = {r["j"]: r["w"] for r in long.groupBy("j").agg(
+        F.sum(_sqdist(F.col("x"), centre[F.col("j") * 1_000_000 + F.col("cluster")])).alias("w")).collect()}
+    out: list[float | None] = []
+    for j in range(len(label_cols)):
+        mine = {c: stats[(jj, c)] for jj, c in keys if jj == j}
+        out.append(_ch_index(mine, within.get(j) or 0.0, dim))
+    return out
+
+
+def _ch_index(stats: dict[int, tuple[int, list[float]]], within: float, dim: int) -> float | None:
+    k = len(stats)
+    n = sum(s[0] for s in stats.values())
+    if k < 2 or n == k:
+        return None
+    overall = [sum(s[0] * s[1][i] for s in stats.values()) / n for i in range(dim)]
+    between = sum(s[0] * sum((s[1][i] - overall[i]) ** 2 for i in range(dim)) for s in stats.values())
+    if within == 0:
+        return 1.0
+    return (between / (k - 1)) / (within / (n - k))
 
 
 def sample_points(labelled: DataFrame, cap: int, seed: int = 42, key: str = KEY) -> DataFrame:
