@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..operators.ordered import range_tagged
+
 
 def value_positions(counts: DataFrame, group: str, value: str, weight: str,
                     partitions: int | None = None) -> DataFrame:
@@ -21,8 +23,7 @@ def value_positions(counts: DataFrame, group: str, value: str, weight: str,
     """
     spark = counts.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (counts.repartitionByRange(n_parts, group, value)
-              .withColumn("_pid", F.spark_partition_id()))
+    ranged = range_tagged(counts, [F.col(group), F.col(value)], n_parts)
     local = Window.partitionBy(group, "_pid").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
     ranged = ranged.withColumn("_local_end", F.sum(weight).over(local))
     totals = ranged.groupBy(group, "_pid").agg(F.sum(weight).alias("_part_total"))

@@ -1,19 +1,23 @@
 """Metric-series, alert, trace and operation-log analytics over tables with an explicit as-of time.
 
 A series is identified by its name alone. Redelivered points repeat the whole row, so points
-are counted once per ``point_id``; NaN and null values are not readings. Per-series windows
-are partitioned by series name, and every per-point evaluation is a bounded row frame, so a
-hot series costs a sort, never a group held in memory.
+are counted once per ``point_id``; NaN and null values are not readings.
+
+One series may hold a large share of all points, so nothing here partitions a window by series
+or rule: per-series totals are grouped aggregates with map-side combine, and ordered work
+(running totals, the last N readings, episode edges) uses range-partitioned positions from
+``ordered``, with "N readings earlier" as an equi-join on (rule, position).
 """
 
 from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.exprs import is_number
+from . import ordered
 
 SEVERITY_ORDER = {"low": 1, "medium": 2, "high": 3, "critical": 4}
 CONDITIONS = (">", "<", ">=", "<=", "==", "!=")
@@ -39,10 +43,9 @@ def metric_latest(points: DataFrame, as_of: datetime) -> DataFrame:
 
 def metric_counter(points: DataFrame) -> DataFrame:
     """Running total per counter series in (ts, point_id) order; null or NaN adds 0."""
-    p = unique_points(points).where(F.col("metric_type") == "counter")
-    w = Window.partitionBy("name").orderBy("ts", "point_id").rowsBetween(Window.unboundedPreceding, 0)
+    p = unique_points(points).where(F.col("metric_type") == "counter").select("point_id", "name", "ts", "value")
     add = F.when(is_number("value"), F.col("value")).otherwise(F.lit(0.0))
-    return p.select("point_id", "name", "ts", "value", F.sum(add).over(w).alias("running_total"))
+    return ordered.running(p, "name", [F.col("ts"), F.col("point_id")], {"running_total": ("sum", add)})
 
 
 def metric_history(points: DataFrame, name: str, start: datetime, end: datetime) -> DataFrame:
@@ -92,55 +95,78 @@ def rule_points(points: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def alert_evaluate(points: DataFrame, rules: DataFrame, as_of: datetime) -> DataFrame:
-    """Each rule at ``as_of``: firing when the last N readings within the period all meet it."""
+    """Each rule at ``as_of``: firing when the last N readings within the period all meet it.
+
+    The last N readings all meet the rule exactly when at least N readings of the period come
+    after its latest unmet one; both are grouped aggregates, so a hot rule is combined map-side.
+    """
     rp = rule_points(points.where(F.col("ts") <= F.lit(as_of)), rules)
     start = F.lit(as_of) - F.make_interval(secs=F.col("evaluation_period").cast("double"))
     recent = rp.where(F.col("ts") >= start)
-    w = Window.partitionBy("rule_id").orderBy(F.desc("ts"), F.desc("point_id"))
-    ranked = recent.withColumn("_rn", F.row_number().over(w))
-    met = condition_holds(F.col("value"), F.col("condition"), F.col("threshold"))
-    per_rule = ranked.groupBy("rule_id").agg(
-        F.count(F.lit(1)).alias("recent_points"),
-        F.count_if((F.col("_rn") <= F.col("datapoints_to_alarm")) & met).alias("_ok"))
+    met = F.coalesce(condition_holds(F.col("value"), F.col("condition"), F.col("threshold")), F.lit(False))
+    at = F.struct("ts", "point_id")
+    unmet = recent.groupBy("rule_id").agg(F.count(F.lit(1)).alias("recent_points"),
+                                          F.max(F.when(~met, at)).alias("_last_unmet"))
+    after = (recent.select("rule_id", at.alias("_at"))
+             .join(unmet.select(F.col("rule_id").alias("_r"), "_last_unmet"),
+                   F.col("rule_id").eqNullSafe(F.col("_r")))
+             .where(F.col("_last_unmet").isNull() | (F.col("_at") > F.col("_last_unmet")))
+             .groupBy("rule_id").agg(F.count(F.lit(1)).alias("_ok")))
+    per_rule = unmet.join(after, "rule_id", "left")
     out = rules.select("rule_id", "enabled", "datapoints_to_alarm").join(per_rule, "rule_id", "left")
     n = F.coalesce(F.col("recent_points"), F.lit(0))
-    firing = F.col("enabled") & (n >= F.col("datapoints_to_alarm")) & (F.coalesce("_ok", F.lit(0)) == F.col("datapoints_to_alarm"))
+    ok = F.coalesce(F.col("_ok"), F.lit(0))
+    firing = F.col("enabled") & (n >= F.col("datapoints_to_alarm")) & (ok >= F.col("datapoints_to_alarm"))
     return out.select("rule_id", n.cast("bigint").alias("recent_points"), F.coalesce(firing, F.lit(False)).alias("firing"))
 
 
+def _series_order() -> list[Column]:
+    return [F.col("ts"), F.col("point_id")]
+
+
 def alert_states(points: DataFrame, rules: DataFrame) -> DataFrame:
     """The state of every enabled rule at each reading of its series, in (ts, point_id) order.
 
-    At a point, the rule holds when the last N readings up to it (a bounded row frame) all
-    meet the condition and the oldest of them lies within the evaluation period.
+    At a point, the rule holds when the last N readings up to it all meet the condition and the
+    oldest of them lies within the evaluation period. Each reading gets its position and the
+    running count of unmet readings; the oldest of the last N is found N - 1 positions earlier.
+    Returns (rule_id, point_id, ts, value, state, position).
     """
     rp = rule_points(points, rules.where("enabled"))
-    n_max = max(1, int(rules.agg(F.max("datapoints_to_alarm")).first()[0] or 1))
-    order = Window.partitionBy("rule_id").orderBy("ts", "point_id")
-    frame = order.rowsBetween(-(n_max - 1), 0)
-    met = condition_holds(F.col("value"), F.col("condition"), F.col("threshold")).cast("int")
-    # Per point: the last n_max flags and timestamps; the rule's own N picks its suffix.
-    s = rp.withColumn("_flags", F.collect_list(met).over(frame)).withColumn("_tss", F.collect_list("ts").over(frame))
+    met = F.coalesce(condition_holds(F.col("value"), F.col("condition"), F.col("threshold")), F.lit(False))
+    rp = rp.select("rule_id", "point_id", "ts", "value", "evaluation_period", "datapoints_to_alarm",
+                   (~met).cast("long").alias("_unmet"))
+    ranked = ordered.running(rp, "rule_id", _series_order(), {"position": ("sum", F.lit(1).cast("long")),
+                                                    "_unmet_upto": ("sum", F.col("_unmet"))})
+    oldest = ranked.select(F.col("rule_id").alias("_r"), F.col("position").alias("_opos"), F.col("ts").alias("_ots"),
+                           (F.col("_unmet_upto") - F.col("_unmet")).alias("_unmet_before"))
     n = F.col("datapoints_to_alarm")
-    size = F.size("_flags")
-    last_flags = F.slice("_flags", F.greatest(size - n + 1, F.lit(1)), n)
-    oldest = F.element_at("_tss", F.greatest(size - n + 1, F.lit(1)))
+    j = ranked.join(oldest, F.col("rule_id").eqNullSafe(F.col("_r"))
+                    & (F.col("_opos") == F.col("position") - n + 1), "left")
     start = F.col("ts") - F.make_interval(secs=F.col("evaluation_period").cast("double"))
-    state = (size >= n) & (F.array_min(last_flags) == 1) & (oldest >= start)
-    return s.select("rule_id", "point_id", "ts", "value", F.coalesce(state, F.lit(False)).alias("state"))
+    state = ((n >= 1) & (F.col("position") >= n) & (F.col("_unmet_upto") == F.col("_unmet_before"))
+             & (F.col("_ots") >= start))
+    return j.select("rule_id", "point_id", "ts", "value", F.coalesce(state, F.lit(False)).alias("state"), "position")
 
 
 def episodes_from_states(states: DataFrame) -> DataFrame:
-    """Episodes: open on false -> true (with that value), resolve on the next true -> false."""
-    order = Window.partitionBy("rule_id").orderBy("ts", "point_id")
-    prev = F.coalesce(F.lag("state").over(order), F.lit(False))
-    edges = states.withColumn("_prev", prev).where(F.col("state") != F.col("_prev"))
-    edges = edges.withColumn("_episode", F.sum(F.col("state").cast("int")).over(
-        Window.partitionBy("rule_id").orderBy("ts", "point_id").rowsBetween(Window.unboundedPreceding, 0)))
-    return edges.groupBy("rule_id", "_episode").agg(
-        F.min_by(F.struct("ts", "value"), F.when(F.col("state"), F.struct("ts", "point_id"))).alias("_open"),
-        F.min(F.when(~F.col("state"), F.col("ts"))).alias("resolved_at")).select(
-        "rule_id", F.col("_open.ts").alias("opened_at"), F.col("_open.value").alias("trigger_value"), "resolved_at")
+    """Episodes: open on false -> true (with that value), resolve on the next true -> false.
+
+    ``states`` carries each reading's ``position`` in its rule's series. The state changes
+    alternate, starting with an opening, so the change after opening e is its resolution.
+    """
+    prev = states.select(F.col("rule_id").alias("_r"), (F.col("position") + 1).alias("_next"),
+                         F.col("state").alias("_prev"))
+    edges = (states.join(prev, F.col("rule_id").eqNullSafe(F.col("_r")) & (F.col("_next") == F.col("position")), "left")
+             .where(F.col("state") != F.coalesce(F.col("_prev"), F.lit(False)))
+             .select("rule_id", "point_id", "ts", "value", "state"))
+    numbered = ordered.positions(edges, "rule_id", _series_order(), "_e")
+    opens = numbered.where("state").select("rule_id", "_e", F.col("ts").alias("opened_at"),
+                                           F.col("value").alias("trigger_value"))
+    resolves = numbered.where(~F.col("state")).select(F.col("rule_id").alias("_r"), (F.col("_e") - 1).alias("_oe"),
+                                                      F.col("ts").alias("resolved_at"))
+    return opens.join(resolves, F.col("rule_id").eqNullSafe(F.col("_r")) & (F.col("_e") == F.col("_oe")), "left") \
+        .select("rule_id", "opened_at", "trigger_value", "resolved_at")
 
 
 def alert_episodes(points: DataFrame, rules: DataFrame) -> DataFrame:
@@ -151,10 +177,9 @@ def alert_episodes(points: DataFrame, rules: DataFrame) -> DataFrame:
 def metric_retention(points: DataFrame, as_of: datetime, retention_days: int = 7, max_points: int = 1000) -> DataFrame:
     """Points from the last ``retention_days``, at most the latest ``max_points`` per name."""
     start = as_of - timedelta(days=retention_days)
-    p = unique_points(points.where(F.col("ts") >= F.lit(start)))
-    w = Window.partitionBy("name").orderBy(F.desc("ts"), F.desc("point_id"))
-    return p.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= max_points).select(
-        "point_id", "name", "ts", "value")
+    p = unique_points(points.where(F.col("ts") >= F.lit(start))).select("point_id", "name", "ts", "value")
+    newest_first = ordered.positions(p, "name", [F.col("ts").desc(), F.col("point_id").desc()], "_rn")
+    return newest_first.where(F.col("_rn") <= max_points).select("point_id", "name", "ts", "value")
 
 
 def trace_retention(spans: DataFrame, as_of: datetime, retention_days: int = 7) -> DataFrame:
