@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import relational as rel
+from ..plans import warehouse as wh
 from ..sources.tables import read_table
 from . import inputs
 
@@ -32,6 +33,19 @@ def map_batches(spark: SparkSession, base_dir: str, batch_size: int = 10_000) ->
                            SALES_SCHEMA, batch_size)
 
 
+def snapshot_filter(spark: SparkSession, base_dir: str, snapshot_date="latest", grain: str = "month") -> DataFrame:
+    """Customer summary rows of one snapshot: 'latest' (default), a date, or None for all.
+
+    The summary is built at ``grain`` so that each row's ``transaction_date`` is its period.
+    """
+    return rel.snapshot_filter(wh.customer_summary(inputs.metrics(spark, base_dir, grain)), snapshot_date)
+
+
+def activity_filter(spark: SparkSession, base_dir: str, min_transactions: int = 5) -> DataFrame:
+    """Customer summary rows whose sold transactions over all materials reach a minimum."""
+    return rel.activity_filter(wh.customer_summary(inputs.metrics(spark, base_dir, "all")), min_transactions, None)
+
+
 def preview_sample(spark: SparkSession, base_dir: str, n: int = 5, seed: int = 42) -> DataFrame:
     return rel.preview_sample(read_table(spark, base_dir, "operation_log"), n, seed, key="event_id")
 

@@ -261,6 +261,17 @@ def persona_status_change(spark: SparkSession, base_dir: str, k: int = DEFAULT_K
     return status_changes(monthly_personas(spark, base_dir, model))
 
 
+def persona_transition_counts(changes: DataFrame) -> DataFrame:
+    """Customers per (month, old persona, new persona) from the status changes."""
+    return changes.groupBy("period_key", "old_persona", "new_persona").agg(
+        F.count(F.lit(1)).alias("customer_count"))
+
+
+def persona_transitions(spark: SparkSession, base_dir: str, k: int = DEFAULT_K) -> DataFrame:
+    """Per month, how many customers moved from each persona to each other persona."""
+    return persona_transition_counts(persona_status_change(spark, base_dir, k))
+
+
 def fct_with_persona(spark: SparkSession, base_dir: str, k: int = DEFAULT_K) -> DataFrame:
     model, _ = frozen_model(spark, base_dir, k)
     history = monthly_personas(spark, base_dir, model)

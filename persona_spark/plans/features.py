@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.ranking import exact_quantiles
+from ..session import checkpoint_root
 
 BUSINESS_FEATURES = ["total_sold_quantity", "foc_ratio", "total_sold_transactions"]
 KEY = "customer_id"
@@ -39,6 +40,11 @@ def customer_features(metrics_all: DataFrame, top_n: int = TOP_N, period_col: st
     With ``period_col`` the features are computed per customer and period.
     """
     keys = [KEY] + ([period_col] if period_col else [])
+    # The metrics feed two branches, the top-material ranking and the per-customer sums. A
+    # checkpoint of the few columns they use lets the source tables be scanned once for both.
+    checkpoint_root(metrics_all.sparkSession)
+    metrics_all = metrics_all.select(*keys, "material_id", "total_sold_quantity", "total_sold_transactions",
+                                     "foc_ratio").checkpoint()
     q = F.col("total_sold_quantity")
     n = F.col("total_sold_transactions")
     r = F.coalesce(F.col("foc_ratio"), F.lit(0.0))
