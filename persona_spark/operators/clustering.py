@@ -127,15 +127,39 @@ def _partial_sums(fits: list[tuple[int, np.ndarray]]):
     return run
 
 
+# Partial rows a pass may bring straight to the driver: partitions x (fit, cluster) pairs.
+DIRECT_PARTIALS = 100_000
+
+
+def _merge_partials(rows, dim: int) -> dict:
+    """Per (fit, cluster): summed count, SSE and member sums, and the farthest member."""
+    out: dict = {}
+    for r in rows:
+        m = out.get((r["fid"], r["cluster"]))
+        if m is None:
+            m = out[(r["fid"], r["cluster"])] = {"n": 0, "sse": 0.0, "far_d2": -1.0, "far": None,
+                                                 **{f"s{i}": 0.0 for i in range(dim)}}
+        m["n"] += r["n"]
+        m["sse"] += r["sse"]
+        if r["far_d2"] > m["far_d2"]:
+            m["far_d2"], m["far"] = r["far_d2"], r["far"]
+        for i, v in enumerate(r["sums"]):
+            m[f"s{i}"] += v
+    return out
+
+
 def _lloyd_pass(points: DataFrame, fits: list[Fit], dim: int) -> dict:
     """Assign every point for every fit and aggregate member sums per (fit, cluster).
 
-    Each partition sums its members locally (vectorised); only (fit, cluster) partial rows
-    are shuffled, as in MLlib's k-means.
+    Each partition sums its members locally (vectorised) and emits one row per (fit, cluster).
+    When partitions x clusters is within ``DIRECT_PARTIALS`` those rows go straight to the
+    driver, one stage per round; beyond it they are combined by a shuffle first, as in MLlib.
     """
     ship_package(points.sparkSession)
     kernel = _partial_sums([(f.fit_id, np.array(f.centres, dtype=np.float64)) for f in fits])
     part = points.select("x").mapInPandas(kernel, PARTIAL_SCHEMA)
+    if points.rdd.getNumPartitions() * sum(f.k for f in fits) <= DIRECT_PARTIALS:
+        return _merge_partials(part.collect(), dim)
     aggs = [F.sum("n").alias("n"), F.sum("sse").alias("sse"), F.max_by("far", "far_d2").alias("far"),
             F.max("far_d2").alias("far_d2")] + [F.sum(F.col("sums")[i]).alias(f"s{i}") for i in range(dim)]
     out = {}
