@@ -269,8 +269,16 @@ def kmeans_pp_init(points: DataFrame, specs: list[tuple[int, int, int]], key: st
             break
         kernel = _draw_kernel([(fid, seed, chosen[fid]) for fid, _, seed in todo], step, key)
         part = points.select(key, "x").mapInPandas(kernel, "fid int, score double, x array<double>")
-        picks = part.groupBy("fid").agg(F.min_by("x", "score").alias("x")).collect()
-        got = {r["fid"]: list(r["x"]) for r in picks}
+        if points.rdd.getNumPartitions() * len(todo) <= DIRECT_PARTIALS:
+            # One candidate per partition and fit: few enough to pick the best on the driver.
+            got: dict[int, list[float]] = {}
+            best: dict[int, float] = {}
+            for r in part.collect():
+                if r["fid"] not in best or r["score"] < best[r["fid"]]:
+                    best[r["fid"]], got[r["fid"]] = r["score"], list(r["x"])
+        else:
+            picks = part.groupBy("fid").agg(F.min_by("x", "score").alias("x")).collect()
+            got = {r["fid"]: list(r["x"]) for r in picks}
         for fid, k, seed in todo:
             if fid in got:
                 chosen[fid].append(got[fid])
