@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from .common import materialise, python_ready, tokenizer_file
 
 END_OF_TEXT = 0
-CACHED_WORDS = 300_000
+CACHED_WORDS = 150_000
 RANK_GROUP_ROWS = 1_000
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
