@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import compression_quality, decontamination, imatch, longest_match, packing
+from . import compression_quality, decontamination, imatch, longest_match, packing, shingle_join
 from . import personal_data as personal_data_search
 from .common import held_out
 
@@ -47,3 +47,8 @@ def document_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
 def benchmark_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every place where a document holds a benchmark passage, allowing for small edits."""
     return decontamination.find_passages(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"))
+
+
+def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document with its number of shingles and the smallest id among its near duplicates."""
+    return shingle_join.similar_documents(read_table(spark, base_dir, "documents"))
