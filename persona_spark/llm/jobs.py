@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import compression_quality, decontamination, imatch, longest_match, packing, shingle_join
+from . import compression_quality, decontamination, imatch, line_dedup, longest_match, packing, shingle_join
 from . import personal_data as personal_data_search
 from .common import held_out
 
@@ -52,3 +52,8 @@ def benchmark_passages(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document with its number of shingles and the smallest id among its near duplicates."""
     return shingle_join.similar_documents(read_table(spark, base_dir, "documents"))
+
+
+def repeated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every line that repeats an earlier one but for at most one character, with that earlier line."""
+    return line_dedup.repeated_lines(read_table(spark, base_dir, "documents"))
