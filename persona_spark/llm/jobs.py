@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import compression_quality, decontamination, imatch, line_dedup, longest_match, packing, shingle_join
+from . import compression_quality, decontamination, imatch, language, line_dedup, longest_match, packing, shingle_join
 from . import personal_data as personal_data_search
 from .common import held_out
 
@@ -57,3 +57,10 @@ def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every line that repeats an earlier one but for at most one character, with that earlier line."""
     return line_dedup.repeated_lines(read_table(spark, base_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Predicted language of every document, learned from those that are not held out."""
+    docs = read_table(spark, base_dir, "documents")
+    found = language.identify_languages(docs, language.fit_languages(docs))
+    return found.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score")
