@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,6 +40,24 @@ def partitions_for(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def id_ranges(ids: DataFrame, column: str) -> tuple[int, Callable[[DataFrame], DataFrame]]:
+    """Ranges of an id with about equally many rows, one per shuffle partition.
+
+    Returns their number and a function that adds the number of a row's range as ``part``. Only
+    the bounds reach the driver.
+    """
+    n = partitions_for(ids)
+    bounds = ids.stat.approxQuantile(column, [i / n for i in range(1, n)], 0.2 / n) if n > 1 else []
+    splits = [-float("inf"), *sorted(set(bounds)), float("inf")]
+    cut = Bucketizer(splits=splits, inputCol="_id", outputCol="part")
+
+    def with_part(df: DataFrame) -> DataFrame:
+        found = cut.transform(df.withColumn("_id", F.col(column).cast("double")))
+        return found.withColumn("part", F.col("part").cast("int")).drop("_id")
+
+    return len(splits) - 1, with_part
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """Path of a vocabulary file in ``folder``, or else in the folder named by TOKENIZER_DIR."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)

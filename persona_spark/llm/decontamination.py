@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -178,3 +179,21 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, edit_share: float = 0.0
 
         found = found.union(texts.mapInPandas(search, MATCHES))
     return found
+
+
+def drop_documents_with_passages(docs: DataFrame, benchmark: DataFrame, edit_share: float = 0.08) -> DataFrame:
+    """The documents, with all their columns, in which ``find_passages`` finds nothing.
+
+    Rows are filtered where they are, without a shuffle.
+    """
+    kept = python_ready(docs)
+    for index in passage_blocks(benchmark, edit_share):
+        shared = docs.sparkSession.sparkContext.broadcast(index)
+
+        def keep(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                clean = [not (t and shared.value.matches(code_points(t))) for t in batch.column("text").to_pylist()]
+                yield batch.filter(pa.array(clean, pa.bool_()))
+
+        kept = kept.mapInArrow(keep, docs.schema)
+    return kept

@@ -17,11 +17,10 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .common import partitions_for, python_ready
+from .common import id_ranges, python_ready
 
 TERM = re.compile(r"\w+")
 PARTS = 32
@@ -102,19 +101,15 @@ def by_descending_id(docs: DataFrame) -> DataFrame:
     document of the next one (the last part's is the very first document). Only the part
     bounds and one id per part reach the driver.
     """
-    n = partitions_for(docs)
     rows = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(0)).alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    bounds = rows.stat.approxQuantile("doc_id", [i / n for i in range(1, n)], 0.2 / n) if n > 1 else []
-    splits = [-float("inf"), *sorted(set(bounds)), float("inf")]
-    cut = Bucketizer(splits=splits, inputCol="_id", outputCol="part")
-    with_part = lambda df: cut.transform(df.withColumn("_id", F.col("doc_id").cast("double"))).withColumn("part", F.col("part").cast("int")).drop("_id")
+    n, with_part = id_ranges(rows, "doc_id")
     tops = sorted((r["part"], r["top"]) for r in with_part(rows.select("doc_id")).groupBy("part").agg(F.max("doc_id").alias("top")).collect())
     lends = [(top, tops[(i + 1) % len(tops)][0]) for i, (_, top) in enumerate(tops)]
     lent = docs.sparkSession.createDataFrame(lends, "doc_id long, to int")
     own = F.struct(F.col("part"), F.lit(0).alias("borrowed"))
     copies = F.when(F.col("to").isNull(), F.array(own)).otherwise(F.array(own, F.struct(F.col("to").alias("part"), F.lit(1).alias("borrowed"))))
     dealt = with_part(rows).join(F.broadcast(lent), "doc_id", "left").select(F.explode(copies).alias("at"), "doc_id", "text").select("at.*", "doc_id", "text")
-    return dealt.repartitionById(len(splits) - 1, "part").sortWithinPartitions("part", "borrowed", F.desc("doc_id"))
+    return dealt.repartitionById(n, "part").sortWithinPartitions("part", "borrowed", F.desc("doc_id"))
 
 
 RESULT = ("doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "

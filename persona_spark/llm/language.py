@@ -17,6 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -233,3 +234,21 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFram
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     return python_ready(texts).mapInPandas(identify, "doc_id long, lang_pred string, score double")
+
+
+def keep_identified(docs: DataFrame, model: LanguageModel | None, least_score: float = 0.35) -> DataFrame:
+    """The documents, with all their columns, whose language reaches ``least_score``.
+
+    Null texts and texts without letters go. Rows are filtered where they are, without a shuffle.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 1_000):
+                part = batch.slice(at, 1_000)
+                texts = [t or "" for t in part.column("text").to_pylist()]
+                found = shared.value.languages_of(texts) if shared.value else [(UNKNOWN, 0.0)] * len(texts)
+                yield part.filter(pa.array([x != UNKNOWN and p >= least_score for x, p in found], pa.bool_()))
+
+    return python_ready(docs).mapInArrow(keep, docs.schema)

@@ -355,3 +355,9 @@ def similar_documents(docs: DataFrame, percent: int = 75) -> DataFrame:
     labels = labelled.join(smallest, "component").select("set_key", "component_id")
     return members.join(labels, "set_key", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+
+
+def drop_near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
+    """The documents, with all their columns, that have the smallest doc_id among their near duplicates."""
+    kept = similar_documents(docs, percent).where("doc_id = component_id").select(F.col("doc_id").alias("_kept")).distinct()
+    return docs.join(kept, F.col("doc_id") == F.col("_kept"), "left_semi")
