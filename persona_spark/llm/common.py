@@ -48,6 +48,8 @@ def id_ranges(ids: DataFrame, column: str) -> tuple[int, Callable[[DataFrame], D
     """
     n = partitions_for(ids)
     bounds = ids.stat.approxQuantile(column, [i / n for i in range(1, n)], 0.2 / n) if n > 1 else []
+    if not bounds:
+        return 1, lambda df: df.withColumn("part", F.lit(0))
     splits = [-float("inf"), *sorted(set(bounds)), float("inf")]
     cut = Bucketizer(splits=splits, inputCol="_id", outputCol="part")
 

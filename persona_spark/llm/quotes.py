@@ -71,10 +71,12 @@ def link_replies(messages: DataFrame) -> DataFrame:
     conversation_id, depth and message_id, every reply follows what it answers. A message
     answers the latest earlier one that equals its whole quote, nested quotes included, or else the
     latest whose own words equal the quote's first level. Messages without a match, and null or empty ones,
-    start a conversation. Repeated message_ids keep one row, the first by text.
+    start a conversation. Repeated message_ids keep one row, the first by text. Further columns named like
+    a result column are left out.
     """
-    one = messages.where("message_id is not null").groupBy("message_id").agg(
-        F.min_by(F.struct(*[c for c in messages.columns if c != "message_id"]), F.coalesce("text", F.lit(""))).alias("m")).select("message_id", "m.*")
+    others = [c for c in messages.columns if c not in ("message_id", "text", "parent_id", "conversation_id", "depth", "own_text")]
+    one = messages.where("message_id is not null").select("message_id", "text", F.struct(F.lit(0).alias("_"), *others).alias("others"))
+    one = one.groupBy("message_id").agg(F.min_by(F.struct("text", "others"), F.coalesce("text", F.lit(""))).alias("m")).select("message_id", "m.*")
     parsed = materialise(parse_quotes(one), "parsed_messages")
     hashes = lambda column: parsed.where(F.col(column).isNotNull()).select("message_id", F.col(column).alias("passage"))
     full = latest_before(hashes("quoted_whole"), hashes("whole")).select("message_id", F.col("parent_id").alias("full"))
@@ -92,6 +94,5 @@ def link_replies(messages: DataFrame) -> DataFrame:
         reached = total
         above = paths.select(F.col("message_id").alias("top"), F.col("top").alias("_top"), F.col("depth").alias("_depth"))
         paths = materialise(paths.join(above, "top").select("message_id", F.col("_top").alias("top"), (F.col("depth") + F.col("_depth")).alias("depth")), "reply_paths")
-    others = [c for c in messages.columns if c not in ("message_id", "text")]
     return (parsed.join(links, "message_id").join(paths, "message_id")
-            .select("message_id", "parent_id", F.col("top").alias("conversation_id"), "depth", *others, "own_text"))
+            .select("message_id", "parent_id", F.col("top").alias("conversation_id"), "depth", *[f"others.{c}" for c in others], "own_text"))

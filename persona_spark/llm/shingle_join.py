@@ -117,8 +117,9 @@ def _distinct_sets(texts: Iterator[str]) -> Iterator[tuple[list[int], list[np.nd
 def _sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         sets = [shingles(t) for t in batch["text"]]
-        yield pd.DataFrame({"doc_id": batch["doc_id"], "n_shingles": [len(s) for s in sets],
-                            "set_key": [set_key(s) if len(s) else None for s in sets]}).astype({"set_key": "Int64"})
+        keys = np.array([set_key(s) for s in sets], np.int64)
+        sizes = np.array([len(s) for s in sets], np.int64)
+        yield pd.DataFrame({"doc_id": batch["doc_id"], "n_shingles": sizes, "set_key": pd.arrays.IntegerArray(keys, sizes == 0)})
 
 
 def frequent_shingles(texts: DataFrame, sets: int, share: float = 0.001, least: int = 200) -> np.ndarray:
