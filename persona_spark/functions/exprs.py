@@ -94,3 +94,8 @@ def integral_type(dt: T.DataType) -> bool:
 
 def fill_zero(df: DataFrame, cols: list[str]) -> DataFrame:
     return df.select(*[F.coalesce(F.col(c), F.lit(0)).alias(c) if c in cols else F.col(c) for c in df.columns])
+
+
+def matches_whole(value: Column, pattern: str) -> Column:
+    """Whether the whole value matches; ``$`` alone would let a final line break pass."""
+    return value.rlike(rf"\A(?:{pattern})\z")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..plans import features as feat
 from ..plans import warehouse as wh
@@ -13,16 +14,22 @@ def raw_customer(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "raw_customer")
 
 
-def staged_sales(spark: SparkSession, base_dir: str) -> DataFrame:
-    return wh.stg_sales(read_source(spark, base_dir, "raw_sales_quantity"))
+def _raw_lines(spark: SparkSession, base_dir: str, table: str, years: tuple[int, int] | None) -> DataFrame:
+    """Raw lines, of the given first to last year only; that filter reaches the file scan."""
+    lines = read_source(spark, base_dir, table)
+    return lines if years is None else lines.where(F.col("year").between(*years))
 
 
-def staged_foc(spark: SparkSession, base_dir: str) -> DataFrame:
-    return wh.stg_foc(read_source(spark, base_dir, "raw_free_of_charge_quantity"))
+def staged_sales(spark: SparkSession, base_dir: str, years: tuple[int, int] | None = None) -> DataFrame:
+    return wh.stg_sales(_raw_lines(spark, base_dir, "raw_sales_quantity", years))
 
 
-def unified(spark: SparkSession, base_dir: str) -> DataFrame:
-    return wh.transactions_unified(staged_sales(spark, base_dir), staged_foc(spark, base_dir))
+def staged_foc(spark: SparkSession, base_dir: str, years: tuple[int, int] | None = None) -> DataFrame:
+    return wh.stg_foc(_raw_lines(spark, base_dir, "raw_free_of_charge_quantity", years))
+
+
+def unified(spark: SparkSession, base_dir: str, years: tuple[int, int] | None = None) -> DataFrame:
+    return wh.transactions_unified(staged_sales(spark, base_dir, years), staged_foc(spark, base_dir, years))
 
 
 def analytics(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -33,12 +40,13 @@ def dim_customers(spark: SparkSession, base_dir: str) -> DataFrame:
     return wh.dim_customers(wh.stg_customers(raw_customer(spark, base_dir)), analytics(spark, base_dir))
 
 
-def fact(spark: SparkSession, base_dir: str) -> DataFrame:
-    return wh.fct_transactions(unified(spark, base_dir), dim_customers(spark, base_dir))
+def fact(spark: SparkSession, base_dir: str, years: tuple[int, int] | None = None) -> DataFrame:
+    return wh.fct_transactions(unified(spark, base_dir, years), dim_customers(spark, base_dir))
 
 
-def metrics(spark: SparkSession, base_dir: str, grain: str = "all") -> DataFrame:
-    return wh.customer_material_metrics(unified(spark, base_dir), grain)
+def metrics(spark: SparkSession, base_dir: str, grain: str = "all",
+            years: tuple[int, int] | None = None) -> DataFrame:
+    return wh.customer_material_metrics(unified(spark, base_dir, years), grain)
 
 
 def features(spark: SparkSession, base_dir: str) -> DataFrame:

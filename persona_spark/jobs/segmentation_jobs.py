@@ -216,7 +216,7 @@ def frozen_model(spark: SparkSession, base_dir: str, k: int = DEFAULT_K) -> tupl
 
 
 def yearly_features(spark: SparkSession, base_dir: str, year: int) -> DataFrame:
-    m = inputs.metrics(spark, base_dir, "year").where(F.col("period_start") == F.make_date(F.lit(year), F.lit(1), F.lit(1)))
+    m = inputs.metrics(spark, base_dir, "year", (year, year)).where(F.col("period_start") == F.make_date(F.lit(year), F.lit(1), F.lit(1)))
     return feat.customer_features(m)
 
 
@@ -327,10 +327,11 @@ def customer_segmentation(spark: SparkSession, base_dir: str, k: int | None = No
     """
     from ..operators.relational import activity_filter, snapshot_filter
     ks = ks or K_RANGE
-    feats = inputs.features(spark, base_dir)
+    if snapshot_date is None:
+        feats = inputs.features(spark, base_dir)
+    else:
+        feats = feat.customer_features(snapshot_filter(inputs.metrics(spark, base_dir, "month"), snapshot_date, "period_start"))
     feats = activity_filter(feats, min_transactions, "total_sold_transactions")
-    if snapshot_date is not None:
-        feats = snapshot_filter(feats, snapshot_date)
     prep = Prepared(spark, base_dir, feats)
     fits = km.fit_kmeans(prep.points, ks if k is None else [k], n_starts, seed)
     sweep = _sweep_rows(prep, ks, n_starts, seed, fits) if k is None else []

@@ -127,39 +127,15 @@ def _partial_sums(fits: list[tuple[int, np.ndarray]]):
     return run
 
 
-# Partial rows a pass may bring straight to the driver: partitions x (fit, cluster) pairs.
-DIRECT_PARTIALS = 100_000
-
-
-def _merge_partials(rows, dim: int) -> dict:
-    """Per (fit, cluster): summed count, SSE and member sums, and the farthest member."""
-    out: dict = {}
-    for r in rows:
-        m = out.get((r["fid"], r["cluster"]))
-        if m is None:
-            m = out[(r["fid"], r["cluster"])] = {"n": 0, "sse": 0.0, "far_d2": -1.0, "far": None,
-                                                 **{f"s{i}": 0.0 for i in range(dim)}}
-        m["n"] += r["n"]
-        m["sse"] += r["sse"]
-        if r["far_d2"] > m["far_d2"]:
-            m["far_d2"], m["far"] = r["far_d2"], r["far"]
-        for i, v in enumerate(r["sums"]):
-            m[f"s{i}"] += v
-    return out
-
-
 def _lloyd_pass(points: DataFrame, fits: list[Fit], dim: int) -> dict:
     """Assign every point for every fit and aggregate member sums per (fit, cluster).
 
-    Each partition sums its members locally (vectorised) and emits one row per (fit, cluster).
-    When partitions x clusters is within ``DIRECT_PARTIALS`` those rows go straight to the
-    driver, one stage per round; beyond it they are combined by a shuffle first, as in MLlib.
+    Each partition sums its members locally (vectorised) and emits one row per (fit, cluster),
+    which a shuffle combines before anything reaches the driver.
     """
     ship_package(points.sparkSession)
     kernel = _partial_sums([(f.fit_id, np.array(f.centres, dtype=np.float64)) for f in fits])
     part = points.select("x").mapInPandas(kernel, PARTIAL_SCHEMA)
-    if points.rdd.getNumPartitions() * sum(f.k for f in fits) <= DIRECT_PARTIALS:
-        return _merge_partials(part.collect(), dim)
     aggs = [F.sum("n").alias("n"), F.sum("sse").alias("sse"), F.max_by("far", "far_d2").alias("far"),
             F.max("far_d2").alias("far_d2")] + [F.sum(F.col("sums")[i]).alias(f"s{i}") for i in range(dim)]
     out = {}
@@ -168,19 +144,17 @@ def _lloyd_pass(points: DataFrame, fits: list[Fit], dim: int) -> dict:
     return out
 
 
-def run_lloyd(points: DataFrame, fits: list[Fit], dim: int, max_rounds: int = 300, fixed_rounds: bool = False,
+def run_lloyd(points: DataFrame, fits: list[Fit], dim: int, fixed_rounds: int | None = None,
               tol: float = 1e-10, relocate_empty: bool = True) -> list[Fit]:
     """Lloyd iterations for all fits at once.
 
-    With ``fixed_rounds`` every fit runs exactly ``max_rounds`` update rounds and an empty cluster
+    With ``fixed_rounds`` every fit runs exactly so many update rounds and an empty cluster
     keeps its centre. Otherwise a fit stops when no centre moves by more than ``tol`` (relative
     to the centre's size), and an empty cluster is moved to the point farthest from its centre.
     After the loop each fit's inertia and sizes describe the assignment to its final centres.
     """
     active = [f for f in fits]
-    for _ in range(max_rounds):
-        if not active:
-            break
+    while active:
         stats = _lloyd_pass(points, active, dim)
         still = []
         for f in active:
@@ -190,7 +164,7 @@ def run_lloyd(points: DataFrame, fits: list[Fit], dim: int, max_rounds: int = 30
             for j, old in enumerate(f.centres):
                 r = stats.get((f.fit_id, j))
                 if r is None or r["n"] == 0:
-                    c = list(far["far"]) if (relocate_empty and not fixed_rounds and far is not None) else old
+                    c = list(far["far"]) if (relocate_empty and fixed_rounds is None and far is not None and far["far_d2"] > 0) else old
                 else:
                     c = [r[f"s{i}"] / r["n"] for i in range(dim)]
                 scale = max(1.0, max(abs(a) for a in old) if old else 1.0)
@@ -198,9 +172,8 @@ def run_lloyd(points: DataFrame, fits: list[Fit], dim: int, max_rounds: int = 30
                 new.append(c)
             f.centres = new
             f.rounds += 1
-            if not fixed_rounds and moved <= tol:
-                f.converged = True
-            else:
+            f.converged = fixed_rounds is None and moved <= tol
+            if not f.converged and f.rounds != fixed_rounds:
                 still.append(f)
         active = still
     final = _lloyd_pass(points, fits, dim)
@@ -269,16 +242,8 @@ def kmeans_pp_init(points: DataFrame, specs: list[tuple[int, int, int]], key: st
             break
         kernel = _draw_kernel([(fid, seed, chosen[fid]) for fid, _, seed in todo], step, key)
         part = points.select(key, "x").mapInPandas(kernel, "fid int, score double, x array<double>")
-        if points.rdd.getNumPartitions() * len(todo) <= DIRECT_PARTIALS:
-            # One candidate per partition and fit: few enough to pick the best on the driver.
-            got: dict[int, list[float]] = {}
-            best: dict[int, float] = {}
-            for r in part.collect():
-                if r["fid"] not in best or r["score"] < best[r["fid"]]:
-                    best[r["fid"]], got[r["fid"]] = r["score"], list(r["x"])
-        else:
-            picks = part.groupBy("fid").agg(F.min_by("x", "score").alias("x")).collect()
-            got = {r["fid"]: list(r["x"]) for r in picks}
+        picks = part.groupBy("fid").agg(F.min_by("x", "score").alias("x")).collect()
+        got = {r["fid"]: list(r["x"]) for r in picks}
         for fid, k, seed in todo:
             if fid in got:
                 chosen[fid].append(got[fid])
@@ -307,11 +272,11 @@ def fit_fixed_rounds(points: DataFrame, ks: list[int], rounds: int = 20, key: st
     """Deterministic k-means for each k: ordered seeding and exactly ``rounds`` Lloyd rounds."""
     init = ordered_init(points, ks, key)
     fits = [Fit(i, k, 0, init[k]) for i, k in enumerate(ks)]
-    run_lloyd(points, fits, len(init[ks[0]][0]), max_rounds=rounds, fixed_rounds=True)
+    run_lloyd(points, fits, len(init[ks[0]][0]), fixed_rounds=rounds)
     return {f.k: f for f in fits}
 
 
-def fit_kmeans(points: DataFrame, ks: list[int], n_starts: int = 10, seed: int = 42, max_rounds: int = 300,
+def fit_kmeans(points: DataFrame, ks: list[int], n_starts: int = 10, seed: int = 42,
                key: str = KEY) -> dict[int, Fit]:
     """k-means++ with ``n_starts`` seeded starts per k, run to convergence; the lowest inertia wins."""
     specs = []
@@ -319,7 +284,7 @@ def fit_kmeans(points: DataFrame, ks: list[int], n_starts: int = 10, seed: int =
         for s in range(n_starts):
             specs.append((len(specs), k, seed + s))
     fits = kmeans_pp_init(points, specs, key)
-    run_lloyd(points, fits, len(fits[0].centres[0]), max_rounds=max_rounds)
+    run_lloyd(points, fits, len(fits[0].centres[0]))
     best: dict[int, Fit] = {}
     for f in fits:
         b = best.get(f.k)

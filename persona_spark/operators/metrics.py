@@ -86,12 +86,9 @@ def condition_holds(value: Column, condition: Column, threshold: Column) -> Colu
 
 
 def rule_points(points: DataFrame, rules: DataFrame) -> DataFrame:
-    """Readings of each rule's series, with the rule's parameters (rules table is small).
-
-    The rules table is bounded by the number of alert definitions, so it is broadcast.
-    """
+    """Readings of each rule's series, with the rule's parameters."""
     r = readings(points).select("point_id", "name", "ts", "value")
-    return r.join(F.broadcast(rules.withColumnRenamed("name", "rule_name")), F.col("name") == F.col("metric_name"))
+    return r.join(rules.withColumnRenamed("name", "rule_name"), F.col("name") == F.col("metric_name"))
 
 
 def alert_evaluate(points: DataFrame, rules: DataFrame, as_of: datetime) -> DataFrame:
@@ -200,7 +197,7 @@ def metric_dashboard(points: DataFrame, rules: DataFrame, as_of: datetime, minut
     eps = alert_episodes(upto, rules)
     open_now = eps.where(F.col("resolved_at").isNull() | (F.col("resolved_at") > F.lit(as_of)))
     sev = F.create_map(*[x for k, v in SEVERITY_ORDER.items() for x in (F.lit(k), F.lit(v))])
-    alerts = (open_now.join(F.broadcast(rules.select("rule_id", "metric_name", "severity")), "rule_id")
+    alerts = (open_now.join(rules.select("rule_id", "metric_name", "severity"), "rule_id")
               .groupBy(F.col("metric_name").alias("name"))
               .agg(F.count_distinct("rule_id").alias("open_alerts"),
                    F.max_by("severity", sev[F.col("severity")]).alias("max_open_severity")))
@@ -233,7 +230,7 @@ def trace_summary(spans: DataFrame) -> DataFrame:
 def records_per_second(records: Column, duration_ms: Column) -> Column:
     """records * 1000 / duration truncated toward zero; null without a positive duration."""
     return F.when((duration_ms > 0) & records.isNotNull(),
-                  (records.cast("decimal(38,0)") * 1000 / duration_ms.cast("decimal(38,0)")).cast("bigint"))
+                  F.call_function("div", records.cast("decimal(20,0)") * 1000, duration_ms.cast("decimal(20,0)")))
 
 
 def operation_tiers(log: DataFrame) -> DataFrame:

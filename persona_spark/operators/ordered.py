@@ -1,9 +1,8 @@
 """Running aggregates within ordered groups, without gathering a group into one task.
 
 A window partitioned by a key sends all of that key's rows to one task; when one series holds a
-large share of the data, that task does that share of the work alone. A grouped count first
-finds the largest group. Up to a bounded size the plain window runs; beyond it these operators
-spread an ordered group over many tasks the way a distributed sort does: rows are range-partitioned on
+large share of the data, that task does that share of the work alone. These operators spread an ordered
+group over many tasks the way a distributed sort does: rows are range-partitioned on
 (group, order), each partition aggregates its own stretch of every group, and a small table of
 per-(group, partition) totals (at most groups + partitions rows) carries each stretch's offset
 forward. Positions come out exact, so "the row N places earlier" becomes an equi-join on
@@ -19,15 +18,6 @@ from ..session import checkpoint_root
 
 _AGGREGATES = {"sum": F.sum, "max": F.max}
 
-# A group of up to this many rows is ordered by one task with a plain window: a bounded sort.
-WINDOW_GROUP_ROWS = 1_000_000
-
-
-def largest_group(df: DataFrame, group: str) -> int:
-    """Rows in the largest group (a grouped count, combined map-side)."""
-    return int(df.groupBy(group).count().agg(F.max("count")).first()[0] or 0)
-
-
 def range_tagged(df: DataFrame, sort_keys: list[Column], partitions: int) -> DataFrame:
     """``df`` range-partitioned on ``sort_keys`` with its partition number in ``_pid``, checkpointed.
 
@@ -41,23 +31,14 @@ def range_tagged(df: DataFrame, sort_keys: list[Column], partitions: int) -> Dat
 
 
 def running(df: DataFrame, group: str, order: list[Column], values: dict[str, tuple[str, Column]],
-            partitions: int | None = None, window_rows: int | None = None) -> DataFrame:
+            partitions: int | None = None) -> DataFrame:
     """Add one column per entry of ``values``: the running ``sum`` or ``max`` of its expression
     over the rows of the same ``group`` up to and including the row, in ``order``.
 
     ``order`` must be unique within a group (ties would make any running value arbitrary).
     The result equals ``agg(expr).over(Window.partitionBy(group).orderBy(*order)
     .rowsBetween(Window.unboundedPreceding, 0))``; a null group is a group of its own.
-
-    When no group holds more than ``window_rows`` rows (default ``WINDOW_GROUP_ROWS``), that
-    window is what runs; otherwise the range-partitioned plan below, whose tasks stay bounded
-    however large one group grows.
     """
-    limit = WINDOW_GROUP_ROWS if window_rows is None else window_rows
-    if largest_group(df, group) <= limit:
-        whole = Window.partitionBy(group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-        return df.select("*", *[_AGGREGATES[kind](expr).over(whole).alias(name)
-                                for name, (kind, expr) in values.items()])
     spark = df.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     base = df.columns
@@ -86,6 +67,6 @@ def running(df: DataFrame, group: str, order: list[Column], values: dict[str, tu
 
 
 def positions(df: DataFrame, group: str, order: list[Column], name: str = "position",
-              partitions: int | None = None, window_rows: int | None = None) -> DataFrame:
+              partitions: int | None = None) -> DataFrame:
     """Add the 1-based position of each row within its group in ``order`` (unique per group)."""
-    return running(df, group, order, {name: ("sum", F.lit(1).cast("long"))}, partitions, window_rows)
+    return running(df, group, order, {name: ("sum", F.lit(1).cast("long"))}, partitions)

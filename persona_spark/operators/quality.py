@@ -9,13 +9,16 @@ counts are the not-null check's job.
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.exprs import EMAIL_PATTERN
+from ..functions.exprs import EMAIL_PATTERN, matches_whole
+from ..session import new_version
 
 # Twenty material codes the sales contract accepts, as published.
 MATERIAL_CODES = ["PRD-0011", "PRD-0014", "PRD-0017", "PRD-0023", "PRD-0026", "PRD-0031", "PRD-0035",
@@ -117,7 +120,7 @@ def check_unique(checks: list[tuple[str, DataFrame, list[str]]]) -> DataFrame:
 def check_regex(table_name: str, df: DataFrame, column: str = "email", pattern: str = EMAIL_PATTERN) -> DataFrame:
     """Non-null values that do not fully match ``pattern`` (no trimming, no case folding)."""
     x = F.col(column)
-    got = _one_agg(df, {"checked": F.count(x), "failing": F.count_if(x.isNotNull() & ~x.rlike(pattern))})
+    got = _one_agg(df, {"checked": F.count(x), "failing": F.count_if(x.isNotNull() & ~matches_whole(x, pattern))})
     return _rows(df.sparkSession, [(table_name, column, got["checked"], got["failing"], got["failing"] == 0)],
                  "table_name string, column_name string, checked bigint, failing bigint, success boolean")
 
@@ -312,7 +315,7 @@ def raw_expectations(table_name: str, df: DataFrame) -> list[tuple[str, str, str
         for c in ("customer_id", "email"):
             add("unique", c, "uniqueness", (F.count(F.col(c)) - F.count_distinct(F.col(c))) if c in cols else None)
         add("regex", "email", "validity",
-            F.count_if(F.col("email").isNotNull() & ~F.col("email").rlike(EMAIL_PATTERN)) if "email" in cols else None)
+            F.count_if(F.col("email").isNotNull() & ~matches_whole(F.col("email"), EMAIL_PATTERN)) if "email" in cols else None)
     else:
         for c in ("customer_id", "year", "month", "material_code"):
             add("not_null", c, "completeness", F.count_if(F.col(c).isNull()) if c in cols else None)
@@ -358,20 +361,20 @@ def suite_totals(results: DataFrame) -> DataFrame:
             .withColumn("success_rate", F.col("passed") / F.col("total")))
 
 
-def quality_report(spark: SparkSession, sources: dict[str, callable], path: str) -> DataFrame:
-    """Row count and status per table (OK with rows, EMPTY, ERROR when unreadable), written as JSON."""
+def quality_report(spark: SparkSession, sources: dict[str, Callable[[], DataFrame]], folder: str) -> DataFrame:
+    """Row count and status per table: OK, EMPTY, or ERROR with the message when it can't be read.
+
+    The report is also saved as one JSON document (``timestamp``, and ``tables`` by name), as the
+    newest version below ``folder``.
+    """
     rows = []
     for name, load in sources.items():
         try:
             n = load().count()
             rows.append((name, n, "OK" if n > 0 else "EMPTY", None))
         except Exception as exc:  # an unreadable table is reported, not raised
-            rows.append((name, None, "ERROR", str(exc).splitlines()[0][:500]))
-    report = _rows(spark, rows, "table_name string, row_count bigint, status string, error string")
-    report.coalesce(1).write.mode("overwrite").json(path)
-    return report
-
-
-def results_as_json(results: DataFrame) -> str:
-    """Compact JSON summary of a small result table (used for logs)."""
-    return json.dumps([r.asDict() for r in results.collect()], default=str)
+            rows.append((name, 0, "ERROR", str(exc)))
+    tables = {name: {"row_count": n, "status": status} | ({"error": error} if error else {}) for name, n, status, error in rows}
+    document = json.dumps({"timestamp": datetime.now(timezone.utc).isoformat(), "tables": tables})
+    spark.createDataFrame([(document,)], "value string").coalesce(1).write.text(new_version(folder))
+    return _rows(spark, rows, "table_name string, row_count bigint, status string, error string")

@@ -1,7 +1,7 @@
 """Building the warehouse: raw ingest, layer builds with model checks, daily refresh, exports.
 
 A :class:`Warehouse` is a root folder on shared storage plus a catalog database. Marts and raw
-tables are Parquet tables at ``<root>/<table>`` registered in the catalog; staging and
+tables are Parquet tables below the root, registered in the catalog; staging and
 intermediate models are views over the lazy plans, as in the layer design. Nothing is
 scheduled here: the daily refresh is an ordered list of stages with a small ledger of
 finished stages, so a rerun resumes after the last stage that succeeded.
@@ -9,19 +9,18 @@ finished stages, so a rerun resumes after the last stage that succeeded.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from . import warehouse as wh
-from .features import customer_features
 from ..operators import quality as q
 from ..operators.relational import preview_sample
 from ..sources import formats
-from ..sources.tables import SOURCE_ROW, with_source_row
-from ..session import path_exists
+from ..sources.tables import with_source_row
+from ..session import latest_version, new_version, path_exists
 
 RAW_SCHEMAS = {
     "raw_customer": T.StructType([
@@ -50,39 +49,44 @@ EXPECTED_TABLES = [("raw", t) for t in RAW_SCHEMAS] + [(layer, name) for layer,
 
 @dataclass
 class Warehouse:
-    """Tables under ``root`` registered in catalog database ``database``."""
+    """Tables under ``root``, also registered in catalog database ``database``.
+
+    Every write of a table makes a new version, ``<root>/<table>/<version>``; reads take the newest
+    complete one. So tables are found by path alone, from any process, a stopped write leaves the
+    former rows in place, and warehouses with different roots never mix.
+    """
 
     spark: SparkSession
     root: str
     database: str = "persona"
+    views: dict[str, DataFrame] = field(default_factory=dict)
 
     def __post_init__(self):
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database}")
 
-    def name(self, table: str) -> str:
-        return f"{self.database}.{table}"
-
-    def path(self, table: str) -> str:
-        return f"{self.root}/{table}"
-
-    def write_table(self, table: str, df: DataFrame, partition_by: list[str] | None = None) -> int:
+    def write_table(self, table: str, df: DataFrame) -> int:
         """Create or replace a table with exactly the frame's rows; returns the rows now in it."""
-        w = df.write.mode("overwrite").format("parquet").option("path", self.path(table))
-        if partition_by:
-            w = w.partitionBy(*partition_by)
-        w.saveAsTable(self.name(table))
-        return self.spark.table(self.name(table)).count()
+        path = new_version(f"{self.root}/{table}")
+        df.write.mode("overwrite").format("parquet").option("path", path).saveAsTable(f"{self.database}.{table}")
+        return self.spark.read.parquet(path).count()
 
     def create_view(self, table: str, df: DataFrame) -> None:
+        self.views[table] = df
         df.createOrReplaceTempView(table)
 
+    def path(self, table: str) -> str | None:
+        return latest_version(self.spark, f"{self.root}/{table}")
+
     def exists(self, table: str) -> bool:
-        return self.spark.catalog.tableExists(self.name(table)) or self.spark.catalog.tableExists(table)
+        return table in self.views or self.path(table) is not None
 
     def read(self, table: str) -> DataFrame:
-        if self.spark.catalog.tableExists(self.name(table)):
-            return self.spark.table(self.name(table))
-        return self.spark.table(table)
+        if table in self.views:
+            return self.views[table]
+        path = self.path(table)
+        if path is None:
+            raise ValueError(f"the warehouse has no table {table}")
+        return self.spark.read.parquet(path)
 
 
 # --------------------------------------------------------------------------- raw layer
@@ -96,17 +100,18 @@ def table_overwrite(wh_: Warehouse, table: str, df: DataFrame) -> DataFrame:
 def raw_ingest(wh_: Warehouse, sources: dict[str, str], expected: dict[str, int] | None = None) -> DataFrame:
     """Load each source into the raw layer, gated on its own.
 
-    A table is rejected when missing, empty, of the wrong count (when one is expected) or,
-    for customers, with a null key; a rejected table leaves the raw layer unchanged. Loaded
-    rows keep their values and gain one lineage column, ``source_row`` (source file and row
-    index), from which staging derives stable transaction ids however often the raw layer is
-    rewritten.
+    A table is rejected when missing (or unreadable with its declared schema), empty, of the
+    wrong count (when one is expected) or, for customers, with a null key. A rejected table
+    leaves the raw layer unchanged; loaded tables hold every source row as it was.
     """
     expected = expected or {}
     rows = []
     for table, path in sources.items():
         exp = expected.get(table)
         try:
+            stored = {f.name: f.dataType for f in wh_.spark.read.parquet(path).schema}
+            if any(stored.get(f.name) != f.dataType for f in RAW_SCHEMAS[table]):
+                raise ValueError(f"{table} does not have its declared columns")
             df = wh_.spark.read.schema(RAW_SCHEMAS[table]).parquet(path)
             if table == "raw_customer":
                 got = df.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("customer_id").isNull()).alias("k")).first()
@@ -124,7 +129,11 @@ def raw_ingest(wh_: Warehouse, sources: dict[str, str], expected: dict[str, int]
         elif null_keys:
             reason = "null_key"
         if reason is None:
-            wh_.write_table(table, with_source_row(df))
+            try:
+                wh_.write_table(table, df)
+            except Exception:
+                rows.append((table, None, exp, None, "REJECTED", "missing"))
+                continue
         rows.append((table, n, exp, null_keys, "REJECTED" if reason else "LOADED", reason))
     return wh_.spark.createDataFrame(rows, "table_name string, row_count bigint, expected_count bigint, "
                                            "null_keys bigint, status string, reason string")
@@ -158,13 +167,17 @@ def build_models(wh_: Warehouse, layer: str = "all") -> DataFrame:
     if layer not in ("all",) + LAYERS:
         raise ValueError(f"layer must be 'all' or one of {LAYERS}")
     raw_c = wh_.read("raw_customer")
-    raw_s = wh_.read("raw_sales_quantity").transform(_with_row_source)
-    raw_f = wh_.read("raw_free_of_charge_quantity").transform(_with_row_source)
+    raw_s, raw_f = (with_source_row(wh_.read(t), wh_.path(t)) for t in ("raw_sales_quantity", "raw_free_of_charge_quantity"))
     models: dict[str, DataFrame] = {}
     models["stg_customers"] = wh.stg_customers(raw_c)
     models["stg_sales"] = wh.stg_sales(raw_s)
     models["stg_foc"] = wh.stg_foc(raw_f)
-    models["transactions_unified"] = wh.transactions_unified(models["stg_sales"], models["stg_foc"])
+    # Staged once; all later models and checks read these rows instead of the raw lines.
+    staged = new_version(f"{wh_.root}/_staged")
+    wh.transactions_unified(models["stg_sales"], models["stg_foc"]).write.parquet(staged)
+    models["transactions_unified"] = unified = wh_.spark.read.parquet(staged)
+    checked = {"stg_sales": unified.where(F.col("transaction_type") == wh.SALES),
+               "stg_foc": unified.where(F.col("transaction_type") == wh.FOC).withColumnRenamed("transaction_id", "foc_id")}
     models["customer_analytics"] = wh.customer_analytics(raw_c, models["transactions_unified"])
     wanted = [m for m in MODELS if layer == "all" or m[0] == layer]
     order = {name: i for i, (_, name, _) in enumerate(MODELS)}
@@ -192,18 +205,13 @@ def build_models(wh_: Warehouse, layer: str = "all") -> DataFrame:
             built_marts = True
         if mat == "view":
             wh_.create_view(name, models[name])
-        df = models["customer_analytics_rows"] if name == "customer_analytics" else models[name]
+        df = models["customer_analytics_rows"] if name == "customer_analytics" else checked.get(name, models[name])
         n, run, failed = _model_checks(name, df, models)
         rows.append((lay, name, mat, n, run, failed))
     return wh_.spark.createDataFrame(rows, "layer string, model_name string, materialization string, row_count bigint, "
                                            "checks_run bigint, checks_failed bigint")
 
 
-def _with_row_source(df: DataFrame) -> DataFrame:
-    """Raw tables written by :func:`raw_ingest` carry their source position already."""
-    return df if SOURCE_ROW in df.columns else with_source_row(df)
-
-
 def _model_checks(name: str, df: DataFrame, models: dict[str, DataFrame]) -> tuple[int, int, int]:
     if name == "stg_customers":
         return _checks(df, not_null=["customer_id"])
@@ -237,14 +245,14 @@ def _model_checks(name: str, df: DataFrame, models: dict[str, DataFrame]) -> tup
 # --------------------------------------------------------------------------- daily refresh
 
 STAGES = ("raw", "validate", "staging", "intermediate", "marts")
-LEDGER_SCHEMA = "run_date string, stage string, position int, status string, rows_out bigint"
+LEDGER_SCHEMA = "run_date string, stage string, position int, status string, rows_out bigint, error string"
 
 
 def daily_refresh(wh_: Warehouse, sources: dict[str, str], run_date: str, stop_after: str | None = None,
                   expected: dict[str, int] | None = None) -> DataFrame:
     """Ingest, validate, then build staging, intermediate and marts, in that order.
 
-    Finished stages are recorded in a ledger under the warehouse root; a rerun for the same
+    Stages are recorded in a ledger under the warehouse root, failures with their error; a rerun for the same
     ``run_date`` starts at the first stage not recorded as a success. After a failure the
     later stages are skipped. ``stop_after`` ends the run early (to model an interruption).
     """
@@ -264,12 +272,12 @@ def daily_refresh(wh_: Warehouse, sources: dict[str, str], run_date: str, stop_a
         if failed or stopped:
             rows.append((stage, pos, "SKIPPED", None))
             continue
-        status, out = "SUCCESS", None
+        status, out, error = "SUCCESS", None, None
         try:
             if stage == "raw":
                 res = raw_ingest(wh_, sources, expected).collect()
                 if any(r["status"] != "LOADED" for r in res):
-                    status = "FAILED"
+                    status, error = "FAILED", f"rejected: {[r['table_name'] for r in res if r['status'] != 'LOADED']}"
                 out = sum(r["row_count"] or 0 for r in res if r["status"] == "LOADED")
             elif stage == "validate":
                 tables = {t: wh_.read(t) for t in RAW_SCHEMAS}
@@ -277,14 +285,12 @@ def daily_refresh(wh_: Warehouse, sources: dict[str, str], run_date: str, stop_a
             else:
                 res = build_models(wh_, stage).collect()
                 out = sum(r["row_count"] for r in res)
-        except Exception:
-            status = "FAILED"
+        except Exception as exc:
+            status, error = "FAILED", str(exc)
         rows.append((stage, pos, status, out))
-        if status == "SUCCESS":
-            wh_.spark.createDataFrame([(run_date, stage, pos, status, out)], LEDGER_SCHEMA) \
-                .coalesce(1).write.mode("append").json(ledger_path)
-        else:
-            failed = True
+        wh_.spark.createDataFrame([(run_date, stage, pos, status, out, error)], LEDGER_SCHEMA) \
+            .coalesce(1).write.mode("append").json(ledger_path)
+        failed = status != "SUCCESS"
         if stop_after == stage:
             stopped = True
     return wh_.spark.createDataFrame(rows, "stage string, position int, status string, rows_out bigint")
@@ -293,15 +299,20 @@ def daily_refresh(wh_: Warehouse, sources: dict[str, str], run_date: str, stop_a
 # --------------------------------------------------------------------------- exports and loads
 
 def fact_export(fact: DataFrame, target: str, n_sample: int = 1000, seed: int = 42) -> DataFrame:
-    """Write the fact as CSV (with header) and Parquet, plus a repeatable sample of min(n, rows)."""
+    """Write the fact as CSV (with header) and Parquet, plus a repeatable sample of min(n, rows).
+
+    Every export is a new version below ``target`` and replaces the earlier ones as the newest;
+    ``latest_version(spark, f"{target}/csv")`` finds it. The fact is computed once, for the Parquet folder.
+    """
     spark = fact.sparkSession
-    formats.write_csv(fact, f"{target}/csv")
-    formats.write_parquet(fact, f"{target}/parquet")
-    preview_sample(fact, n_sample, seed, key="transaction_key").write.mode("overwrite").parquet(f"{target}/sample")
-    rows = [("csv", formats.read_csv(spark, f"{target}/csv", fact.schema).count(), len(fact.columns)),
-            ("parquet", spark.read.parquet(f"{target}/parquet").count(), len(fact.columns)),
-            ("sample", spark.read.parquet(f"{target}/sample").count(), len(fact.columns))]
-    return spark.createDataFrame(rows, "output string, row_count bigint, column_count int")
+    paths = {kind: new_version(f"{target}/{kind}") for kind in ("parquet", "csv", "sample")}
+    formats.write_parquet(fact, paths["parquet"])
+    written = spark.read.parquet(paths["parquet"])
+    formats.write_csv(written, paths["csv"], multiline=False)
+    preview_sample(written, n_sample, seed, key="transaction_key").write.parquet(paths["sample"])
+    read = {"csv": formats.read_csv(spark, paths["csv"], written.schema, multiline=False), "parquet": written, "sample": spark.read.parquet(paths["sample"])}
+    return spark.createDataFrame([(kind, df.count(), len(df.columns)) for kind, df in read.items()],
+                                 "output string, row_count bigint, column_count int")
 
 
 def incremental_load(fact: DataFrame, target: str, start_period: int = 202001, end_period: int = 202412) -> None:
@@ -320,8 +331,3 @@ def period_totals(spark: SparkSession, target: str) -> DataFrame:
     return (spark.read.parquet(target).groupBy("period_key")
             .agg(F.count(F.lit(1)).alias("row_count"), F.sum("quantity").cast("bigint").alias("total_quantity"))
             .select(F.col("period_key").cast("int"), "row_count", "total_quantity"))
-
-
-def summary_features(wh_: Warehouse) -> DataFrame:
-    """Customer features read back from the published wide summary (long form first)."""
-    return customer_features(wh.summary_to_long(wh_.read("customer_summary")))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions.exprs import (EMAIL_PATTERN, blank_to_null, date_key, digits_as_long, is_blank,
                                month_start, period_key, ratio, trim_ws)
+from ..session import checkpoint_root
 from ..sources.tables import SOURCE_ROW
 
 SALES = "sales"
@@ -62,12 +63,15 @@ def number_copies(df: DataFrame, columns: list[str]) -> DataFrame:
     """Add ``_content_key``: an md5 of every column plus the copy number among equal rows.
 
     Copies are first spread over salt buckets so that a group of many equal rows is numbered
-    by several tasks; bucket offsets come from a small per-(key, bucket) count table.
+    by several tasks; bucket offsets come from a small per-(key, bucket) count table. The salted
+    rows are checkpointed, as rows that are equal could get other salts when read again.
     """
+    checkpoint_root(df.sparkSession)
     marker = F.lit("\u0000")
     content = F.md5(F.concat_ws("\u0001", *[F.coalesce(F.col(c).cast("string"), marker) for c in columns]))
     salted = (df.withColumn("_h", content)
-              .withColumn("_salt", F.pmod(F.xxhash64(F.rand(17)), F.lit(64))))
+              .withColumn("_salt", F.pmod(F.monotonically_increasing_id(), F.lit(64)))
+              .checkpoint())
     counts = salted.groupBy("_h", "_salt").count()
     w = Window.partitionBy("_h").orderBy("_salt").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_off", F.coalesce(F.sum("count").over(w), F.lit(0))).drop("count")

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import SparkSession
@@ -35,8 +37,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
     Read from ``spark.checkpoint.dir`` (or a directory already given to the context). Only a
-    local-mode session without one gets a fresh folder of its own; on a cluster the setting
-    is required, because a machine-local folder is not visible to other executors.
+    local-mode session without one gets a fresh folder of its own. On a cluster, where all machines must see
+    it, the folder then lies in the warehouse.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
@@ -45,9 +47,9 @@ def checkpoint_root(spark: SparkSession) -> str:
         if current:
             root = current.rsplit("/", 1)[0]
     if not root:
-        if not sc.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a shared folder")
-        root = tempfile.mkdtemp(prefix="persona-spark-")
+        local = sc.master.startswith("local") and not sc.master.startswith("local-cluster")
+        root = (tempfile.mkdtemp(prefix="persona-spark-") if local
+                else spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_work")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root.rstrip("/")
@@ -60,16 +62,45 @@ def work_dir(spark: SparkSession, name: str) -> str:
     """
     root = checkpoint_root(spark)
     path = f"{root}/persona_spark/{name}/{uuid.uuid4().hex}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
+    fs, folder = file_system(spark, path)
+    fs.mkdirs(folder)
     return path
 
 
+def lasting_dir(spark: SparkSession, name: str, source: str) -> str:
+    """The folder in which a job keeps its results for one source from run to run."""
+    return f"{checkpoint_root(spark)}/persona_spark/{name}/{hashlib.md5(source.encode()).hexdigest()}"
+
+
+def file_system(spark: SparkSession, path: str) -> tuple:
+    """Hadoop's file system for a path, and the path as its own type."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on any file system Hadoop can reach."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
+    fs, p = file_system(spark, path)
+    return bool(fs.exists(p))
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p = file_system(spark, path)
+    return bool(fs.getFileStatus(p).isDirectory())
+
+
+def new_version(path: str) -> str:
+    """A new folder below ``path``, sorted after all earlier ones. Writing there replaces nothing."""
+    return f"{path}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def latest_version(spark: SparkSession, path: str) -> str | None:
+    """The newest completely written version below ``path``, if there is one."""
+    fs, folder = file_system(spark, path)
+    if not fs.exists(folder):
+        return None
+    names = sorted((s.getPath().getName() for s in fs.listStatus(folder) if s.isDirectory()), reverse=True)
+    return next((f"{path}/{n}" for n in names if path_exists(spark, f"{path}/{n}/_SUCCESS")), None)
 
 
 _SHIPPED: set[str] = set()

@@ -26,18 +26,18 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
-def with_source_row(df: DataFrame) -> DataFrame:
-    """Add ``source_row``: file name and row index within the file of each row.
+def with_source_row(df: DataFrame, root: str) -> DataFrame:
+    """Add ``source_row``: each row's file, by its path below ``root``, and its index in the file.
 
     Works for any file-based DataFrame. The value stays the same as long as the files do, and
-    it separates rows that are equal in every column.
+    it separates rows that are equal in every column, also when partition folders hold files of
+    the same name.
     """
-    return df.withColumn(
-        SOURCE_ROW,
-        F.concat_ws(":", F.col("_metadata.file_name"), F.col("_metadata.row_index").cast("string")),
-    )
+    folder = root.rstrip("/").rsplit("/", 1)[-1]
+    below = F.substring_index(F.col("_metadata.file_path"), f"/{folder}", -1)
+    return df.withColumn(SOURCE_ROW, F.concat_ws(":", below, F.col("_metadata.row_index").cast("string")))
 
 
 def read_source(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read a raw table with its ``source_row`` provenance column."""
-    return with_source_row(read_table(spark, base_dir, name))
+    return with_source_row(read_table(spark, base_dir, name), table_path(base_dir, name))

@@ -29,7 +29,7 @@ def test_running_sum_and_max_equal_window(spark):
     order = [F.col("t"), F.col("id")]
     values = {"s": ("sum", F.col("v")), "m": ("max", F.col("v"))}
     # A window limit of 0 rows makes every group take the range-partitioned plan.
-    got = ordered.running(df, "g", order, values, partitions=13, window_rows=0)
+    got = ordered.running(df, "g", order, values, partitions=13)
     w = Window.partitionBy("g").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     want = df.select("*", F.sum("v").over(w).alias("s"), F.max("v").over(w).alias("m"))
     assert Counter(map(tuple, got.collect())) == Counter(map(tuple, want.collect()))
@@ -38,14 +38,9 @@ def test_running_sum_and_max_equal_window(spark):
     assert Counter(map(tuple, small.collect())) == Counter(map(tuple, want.collect()))
 
 
-def test_largest_group(spark):
-    df = spark.createDataFrame(_rows(), "g string, t int, id int, v int")
-    assert ordered.largest_group(df, "g") == df.where(F.col("g") == "hot").count()
-
-
 def test_descending_positions_equal_row_number(spark):
     df = spark.createDataFrame(_rows(), "g string, t int, id int, v int")
     order = [F.col("t").desc(), F.col("id").desc()]
-    got = ordered.positions(df, "g", order, "rn", partitions=11, window_rows=0)
+    got = ordered.positions(df, "g", order, "rn", partitions=11)
     want = df.withColumn("rn", F.row_number().over(Window.partitionBy("g").orderBy(*order)).cast("long"))
     assert Counter(map(tuple, got.collect())) == Counter(map(tuple, want.collect()))
