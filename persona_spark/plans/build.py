@@ -167,7 +167,7 @@ def build_models(wh_: Warehouse, layer: str = "all") -> DataFrame:
     if layer not in ("all",) + LAYERS:
         raise ValueError(f"layer must be 'all' or one of {LAYERS}")
     raw_c = wh_.read("raw_customer")
-    raw_s, raw_f = (with_source_row(wh_.read(t), wh_.path(t)) for t in ("raw_sales_quantity", "raw_free_of_charge_quantity"))
+    raw_s, raw_f = (with_source_row(wh_.read(t), wh_.path(t), one_write=True) for t in ("raw_sales_quantity", "raw_free_of_charge_quantity"))
     models: dict[str, DataFrame] = {}
     models["stg_customers"] = wh.stg_customers(raw_c)
     models["stg_sales"] = wh.stg_sales(raw_s)

@@ -26,15 +26,18 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
-def with_source_row(df: DataFrame, root: str) -> DataFrame:
+def with_source_row(df: DataFrame, root: str, one_write: bool = False) -> DataFrame:
     """Add ``source_row``: each row's file, by its path below ``root``, and its index in the file.
 
     Works for any file-based DataFrame. The value stays the same as long as the files do, and
     it separates rows that are equal in every column, also when partition folders hold files of
-    the same name.
+    the same name. For a table that holds a single write (``one_write``) the write's random id is left out
+    of the file names, so writing the same rows again gives the same values.
     """
     folder = root.rstrip("/").rsplit("/", 1)[-1]
     below = F.substring_index(F.col("_metadata.file_path"), f"/{folder}", -1)
+    if one_write:
+        below = F.regexp_replace(below, r"-[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}", "")
     return df.withColumn(SOURCE_ROW, F.concat_ws(":", below, F.col("_metadata.row_index").cast("string")))
 
 

@@ -71,8 +71,7 @@ def test_parquet_round_trip_nested(spark, sf0001, codec):
 def test_format_by_extension(spark, sf0001):
     assert formats.detect_format("a/b.TSV") == "tsv" and formats.detect_format("x.dat") == "csv"
     assert formats.detect_format("x.ndjson") == "jsonl" and formats.detect_format("x.pqt") == "parquet"
-    with pytest.raises(ValueError):
-        formats.detect_format("x.xz")
+    assert formats.detect_format("x.xz") == formats.detect_format("x.zip") == "csv"
     rows = io_jobs.auto_format_io(spark, sf0001).collect()
     assert len(rows) == 9 and all(r["matches"] for r in rows)
 
