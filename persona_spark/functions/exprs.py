@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -49,12 +49,6 @@ def is_number(c: str | Column) -> Column:
     return x.isNotNull() & ~F.isnan(x)
 
 
-def valid_value(c: str | Column) -> Column:
-    """The value, or null when it is NaN."""
-    x = col_of(c)
-    return F.when(~F.isnan(x), x)
-
-
 def digits_as_long(c: str | Column) -> Column:
     """All decimal digits of a string, in order, read as a long; null when there are none."""
     digits = F.regexp_replace(col_of(c), r"[^0-9]", "")
@@ -92,10 +86,6 @@ def integral_type(dt: T.DataType) -> bool:
     return isinstance(dt, T.IntegralType)
 
 
-def fill_zero(df: DataFrame, cols: list[str]) -> DataFrame:
-    return df.select(*[F.coalesce(F.col(c), F.lit(0)).alias(c) if c in cols else F.col(c) for c in df.columns])
-
-
 def matches_whole(value: Column, pattern: str) -> Column:
     """Whether the whole value matches; ``$`` alone would let a final line break pass."""
     return value.rlike(rf"\A(?:{pattern})\z")

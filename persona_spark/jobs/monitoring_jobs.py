@@ -85,11 +85,6 @@ def outcome_stats(spark: SparkSession, base_dir: str, as_of: datetime | None = N
     return mt.outcome_stats(log, as_of or default_as_of(spark, base_dir))
 
 
-def metric_window_batch(spark: SparkSession, base_dir: str, width: str = "1 hour") -> DataFrame:
-    """Tumbling-window statistics over all points: the batch form of the window stream."""
-    return mt.tumbling_window_stats(_points(spark, base_dir), width)
-
-
 # --------------------------------------------------------------------------- reference SQL (DuckDB)
 
 # One row per point id with a usable value, and the as-of time (latest event time).

@@ -1,8 +1,8 @@
 """Running aggregates within ordered groups, without gathering a group into one task.
 
 A window partitioned by a key sends all of that key's rows to one task; when one series holds a
-large share of the data, that task does that share of the work alone. These operators spread an ordered
-group over many tasks the way a distributed sort does: rows are range-partitioned on
+large share of the data, that task does that share of the work alone. These operators spread an
+ordered group over many tasks the way a distributed sort does: rows are range-partitioned on
 (group, order), each partition aggregates its own stretch of every group, and a small table of
 per-(group, partition) totals (at most groups + partitions rows) carries each stretch's offset
 forward. Positions come out exact, so "the row N places earlier" becomes an equi-join on
@@ -18,6 +18,7 @@ from ..session import checkpoint_root
 
 _AGGREGATES = {"sum": F.sum, "max": F.max}
 
+
 def range_tagged(df: DataFrame, sort_keys: list[Column], partitions: int) -> DataFrame:
     """``df`` range-partitioned on ``sort_keys`` with its partition number in ``_pid``, checkpointed.
 

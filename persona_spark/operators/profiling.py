@@ -204,12 +204,6 @@ def narrow_types(tables: dict[str, DataFrame], categorical_ratio: float = 0.5) -
                                        "suggested_type string, min_value bigint, max_value bigint, categorical boolean")
 
 
-def apply_narrow_types(df: DataFrame, suggestions: DataFrame) -> DataFrame:
-    """Cast integer columns to their suggested types (values are unchanged by construction)."""
-    sug = {r["column_name"]: r["suggested_type"] for r in suggestions.collect()}
-    return df.select(*[F.col(c).cast(sug[c]).alias(c) if c in sug else F.col(c) for c in df.columns])
-
-
 def nested_columns(df: DataFrame) -> DataFrame:
     """Top-level object (struct or map) and array columns of a frame's schema."""
     rows = []

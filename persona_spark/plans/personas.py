@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators import clustering as km
-from .features import BUSINESS_FEATURES, Scaler, SCALER_SCHEMA
+from .features import Scaler, SCALER_SCHEMA
 
 KEY = "customer_id"
 PERSONAS = ("Champions", "Loyalists", "Potentials")
@@ -235,22 +235,3 @@ class SegmentationModel:
         personas = {r["cluster"]: r["persona"] for r in spark.read.parquet(f"{path}/personas").collect()}
         meta = {r["key"]: r["value"] for r in spark.read.parquet(f"{path}/metadata").collect()}
         return SegmentationModel(scaler, centres, personas, meta)
-
-
-def fit_model(business: DataFrame, features: DataFrame, k: int = 3, rounds: int = 20,
-              fit: km.Fit | None = None) -> tuple[SegmentationModel, DataFrame]:
-    """Scale, cluster (deterministic rounds unless a fit is given) and name the clusters.
-
-    Returns the model and the customer features labelled with cluster and persona.
-    """
-    from .features import fit_standard
-    scaler = fit_standard(business, BUSINESS_FEATURES)
-    if fit is None:
-        pts = km.as_points(scaler.transform(business), scaler.features).checkpoint()
-        fit = km.fit_fixed_rounds(pts, [k], rounds)[k]
-    model = SegmentationModel(scaler, fit.centres, {}, {"k": fit.k})
-    labels = model.label(business)
-    labelled = features.join(labels, KEY)
-    means = cluster_means(labelled)
-    model.personas = persona_map_of(persona_assign(means))
-    return model, apply_persona_map(labelled, model.personas)

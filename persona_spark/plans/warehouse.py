@@ -312,15 +312,3 @@ def customer_summary(metrics: DataFrame, material_ids: list[int] | None = None)
                        *[f"mat_{m}_{c}" for m in material_ids
                          for c in ("total_sold_quantity", "total_sold_transactions", "foc_ratio")],
                        "total_transactions")
-
-
-def summary_to_long(summary: DataFrame) -> DataFrame:
-    """Reverse of :func:`customer_summary`: back to (customer, period, material) rows."""
-    ids = sorted({int(c.split("_")[1]) for c in summary.columns if c.startswith("mat_")})
-    entries = [F.struct(F.lit(m).cast("bigint").alias("material_id"),
-                        F.col(f"mat_{m}_total_sold_quantity").alias("total_sold_quantity"),
-                        F.col(f"mat_{m}_total_sold_transactions").alias("total_sold_transactions"),
-                        F.col(f"mat_{m}_foc_ratio").alias("foc_ratio")) for m in ids]
-    return (summary.select("customer_id", F.col("transaction_date").alias("period_start"),
-                           F.explode(F.array(*entries)).alias("_m"))
-            .select("customer_id", "period_start", "_m.*"))
