@@ -84,15 +84,13 @@ def link_replies(messages: DataFrame) -> DataFrame:
     links = materialise(parsed.select("message_id").join(full, "message_id", "left").join(part, "message_id", "left")
                         .select("message_id", F.coalesce("full", "part").alias("parent_id")), "reply_links")
 
-    # Each round doubles how far up every message looks.
-    paths = links.select("message_id", F.coalesce("parent_id", "message_id").alias("top"), F.col("parent_id").isNotNull().cast("long").alias("depth"))
-    reached = None
-    while True:
-        total = paths.agg(F.sum("depth")).first()[0]
-        if total == reached:
-            break
-        reached = total
-        above = paths.select(F.col("message_id").alias("top"), F.col("top").alias("_top"), F.col("depth").alias("_depth"))
-        paths = materialise(paths.join(above, "top").select("message_id", F.col("_top").alias("top"), (F.col("depth") + F.col("_depth")).alias("depth")), "reply_paths")
+    # Each round doubles how far up a message looks; those that have reached the top stay out of the join.
+    paths = links.select("message_id", F.coalesce("parent_id", "message_id").alias("top"),
+                         F.col("parent_id").isNotNull().cast("long").alias("depth"), F.col("parent_id").isNotNull().alias("open"))
+    while not paths.where("open").isEmpty():
+        above = paths.select(F.col("message_id").alias("top"), F.col("top").alias("_top"), F.col("depth").alias("_depth"), F.col("open").alias("_open"))
+        further = paths.where("open").drop("open").join(above, "top").select(
+            "message_id", F.col("_top").alias("top"), (F.col("depth") + F.col("_depth")).alias("depth"), F.col("_open").alias("open"))
+        paths = materialise(paths.where("NOT open").union(further), "reply_paths")
     return (parsed.join(links, "message_id").join(paths, "message_id")
             .select("message_id", "parent_id", F.col("top").alias("conversation_id"), "depth", *[f"others.{c}" for c in others], "own_text"))
