@@ -26,7 +26,9 @@ from .common import held_out, python_ready
 WORD = re.compile(r"[^\W\d_]+")
 FEATURES = 1 << 15
 SLOTS = 16
-CACHED_WORDS = 200_000
+CACHED_WORDS = 400_000
+GROUP_CELLS = 200_000
+SLICE_ROWS = 2_000
 UNKNOWN = "und"
 
 
@@ -96,6 +98,7 @@ class LanguageModel:
     lexicon: frozenset[str]
 
     def __post_init__(self) -> None:
+        """Forget all words seen so far."""
         self.known: dict[str, int] = {}
         self.scores = np.zeros((0, len(self.languages)), np.float32)
 
@@ -124,9 +127,10 @@ class LanguageModel:
         for i, words in enumerate(texts):
             if words:
                 alike.setdefault(len(words).bit_length(), []).append(i)
-        for group in alike.values():
-            for at in range(0, len(group), 256):
-                part = group[at:at + 256]
+        for bits, group in alike.items():
+            size = max(1, GROUP_CELLS >> bits)  # bounds the padded words held at once
+            for at in range(0, len(group), size):
+                part = group[at:at + size]
                 lengths = np.array([len(rows[i]) for i in part])
                 scores = np.zeros((lengths.max(), len(part), len(self.languages)), np.float32)
                 for column, i in enumerate(part):
@@ -227,8 +231,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFram
 
     def identify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for at in range(0, len(batch), 1_000):
-                part = batch.iloc[at:at + 1_000]
+            for at in range(0, len(batch), SLICE_ROWS):
+                part = batch.iloc[at:at + SLICE_ROWS]
                 found = shared.value.languages_of(part["text"].tolist()) if shared.value else [(UNKNOWN, 0.0)] * len(part)
                 yield pd.DataFrame({"doc_id": part["doc_id"], "lang_pred": [x for x, _ in found], "score": [p for _, p in found]})
 
@@ -245,8 +249,8 @@ def keep_identified(docs: DataFrame, model: LanguageModel | None, least_score: f
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 1_000):
-                part = batch.slice(at, 1_000)
+            for at in range(0, batch.num_rows, SLICE_ROWS):
+                part = batch.slice(at, SLICE_ROWS)
                 texts = [t or "" for t in part.column("text").to_pylist()]
                 found = shared.value.languages_of(texts) if shared.value else [(UNKNOWN, 0.0)] * len(texts)
                 yield part.filter(pa.array([x != UNKNOWN and p >= least_score for x, p in found], pa.bool_()))
