@@ -29,8 +29,8 @@ from .components import components
 WORDS = 5
 BASE = np.uint64(0x9E3779B97F4A7C15)
 BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
-PACK_SHINGLES = 500_000
-BUCKET_SHINGLES = 4_000_000
+PACK_SHINGLES = 300_000
+BUCKET_SHINGLES = 1_000_000
 TILE_SETS = 1_024
 LEAF_SETS = 32
 COMMON = 255  # the rarity class of frequent shingles, which rank last
@@ -116,9 +116,8 @@ def _distinct_sets(texts: Iterator[str]) -> Iterator[tuple[list[int], list[np.nd
 
 def _sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        sets = [shingles(t) for t in batch["text"]]
-        keys = np.array([set_key(s) for s in sets], np.int64)
-        sizes = np.array([len(s) for s in sets], np.int64)
+        sets = np.array([(set_key(s), len(s)) for s in map(shingles, batch["text"])], np.int64).reshape(-1, 2)
+        keys, sizes = sets[:, 0], sets[:, 1]
         yield pd.DataFrame({"doc_id": batch["doc_id"], "n_shingles": sizes, "set_key": pd.arrays.IntegerArray(keys, sizes == 0)})
 
 
