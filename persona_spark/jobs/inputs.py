@@ -45,8 +45,8 @@ def fact(spark: SparkSession, base_dir: str, years: tuple[int, int] | None = Non
 
 
 def metrics(spark: SparkSession, base_dir: str, grain: str = "all",
-            years: tuple[int, int] | None = None) -> DataFrame:
-    return wh.customer_material_metrics(unified(spark, base_dir, years), grain)
+            years: tuple[int, int] | None = None, last_activity: bool = False) -> DataFrame:
+    return wh.customer_material_metrics(unified(spark, base_dir, years), grain, last_activity)
 
 
 def features(spark: SparkSession, base_dir: str) -> DataFrame:

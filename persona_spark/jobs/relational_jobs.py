@@ -43,7 +43,7 @@ def snapshot_filter(spark: SparkSession, base_dir: str, snapshot_date="latest",
 
 def activity_filter(spark: SparkSession, base_dir: str, min_transactions: int = 5) -> DataFrame:
     """Customer summary rows whose sold transactions over all materials reach a minimum."""
-    return rel.activity_filter(wh.customer_summary(inputs.metrics(spark, base_dir, "all")), min_transactions, None)
+    return rel.activity_filter(wh.customer_summary(inputs.metrics(spark, base_dir, "all", last_activity=True)), min_transactions, None)
 
 
 def preview_sample(spark: SparkSession, base_dir: str, n: int = 5, seed: int = 42) -> DataFrame:

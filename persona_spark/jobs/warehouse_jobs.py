@@ -46,7 +46,7 @@ def customer_material_metrics(spark: SparkSession, base_dir: str, grain: str = "
 
 
 def customer_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    return wh.customer_summary(inputs.metrics(spark, base_dir, "all"))
+    return wh.customer_summary(inputs.metrics(spark, base_dir, "all", last_activity=True))
 
 
 def customer_features(spark: SparkSession, base_dir: str) -> DataFrame:

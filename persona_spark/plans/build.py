@@ -199,7 +199,7 @@ def build_models(wh_: Warehouse, layer: str = "all") -> DataFrame:
             models["fct_transactions"] = wh_.read("fct_transactions")
             # One row per (customer, material): checkpointed so the material list and the wide
             # summary read it instead of the raw lines twice.
-            metrics = wh.customer_material_metrics(models["transactions_unified"], "all").checkpoint()
+            metrics = wh.customer_material_metrics(models["transactions_unified"], "all", last_activity=True).checkpoint()
             wh_.write_table("customer_summary", wh.customer_summary(metrics))
             models["customer_summary"] = wh_.read("customer_summary")
             built_marts = True

@@ -264,11 +264,12 @@ def fct_transactions(unified: DataFrame, dim_cust: DataFrame) -> DataFrame:
 GRAINS = ("all", "year", "month")
 
 
-def customer_material_metrics(unified: DataFrame, grain: str = "all") -> DataFrame:
+def customer_material_metrics(unified: DataFrame, grain: str = "all", last_activity: bool = False) -> DataFrame:
     """Long-form customer summary: seven metrics per customer, period and material.
 
     ``grain`` is 'all' (period_start null), 'year' or 'month' (first day of the period).
-    Inputs are valid transactions with a material id, of any customer.
+    Inputs are valid transactions with a material id, of any customer. With ``last_activity`` a
+    column of that name holds the latest transaction date.
     """
     if grain not in GRAINS:
         raise ValueError(f"grain must be one of {GRAINS}")
@@ -277,10 +278,12 @@ def customer_material_metrics(unified: DataFrame, grain: str = "all") -> DataFra
     else:
         period = F.trunc("transaction_date", grain)
     rows = unified.where(F.col("is_valid") & F.col("material_id").isNotNull()).withColumn("period_start", period)
-    agg = rows.groupBy("customer_id", "period_start", "material_id").agg(*_type_metrics())
+    agg = rows.groupBy("customer_id", "period_start", "material_id").agg(
+        *_type_metrics(), F.max("transaction_date").alias("last_activity"))
     return agg.select("customer_id", "period_start", "material_id", "total_sold_quantity",
                       "total_sold_transactions", "total_foc_quantity", "total_foc_transactions",
-                      foc_ratio_of().alias("foc_ratio"), "median_sold_order_size", "median_foc_order_size")
+                      foc_ratio_of().alias("foc_ratio"), "median_sold_order_size", "median_foc_order_size",
+                      *(["last_activity"] if last_activity else []))
 
 
 def customer_summary(metrics: DataFrame, material_ids: list[int] | None = None) -> DataFrame:
@@ -290,7 +293,8 @@ def customer_summary(metrics: DataFrame, material_ids: list[int] | None = None)
     The material list is passed explicitly (sorted) so that the width is fixed and stored with
     any model fitted on it; when omitted it is read from the metrics (one small distinct).
     Empty cells are 0. ``surrogate_id`` is the md5 of customer and period; ``transaction_date``
-    is the period start. The metrics have one row per (customer, period, material), so the
+    is the period start, or the customer's last activity when there is one period and the metrics
+    hold ``last_activity``. The metrics have one row per (customer, period, material), so the
     pivot is one grouped aggregate of conditional picks, with the total in the same pass.
     """
     if material_ids is None:
@@ -305,10 +309,11 @@ def customer_summary(metrics: DataFrame, material_ids: list[int] | None = None)
                  .alias(f"mat_{m}_total_sold_transactions"),
                  F.coalesce(F.max(F.when(this, F.col("foc_ratio"))), F.lit(0.0)).alias(f"mat_{m}_foc_ratio")]
     total = (F.sum("total_sold_transactions") + F.sum("total_foc_transactions")).alias("total_transactions")
-    wide = metrics.groupBy(*keys).agg(*aggs, total)
+    last = F.max("last_activity") if "last_activity" in metrics.columns else F.lit(None).cast("date")
+    wide = metrics.groupBy(*keys).agg(*aggs, total, last.alias("last_activity"))
     surrogate = F.md5(F.concat_ws("|", F.col("customer_id").cast("string"),
                                   F.coalesce(F.col("period_start").cast("string"), F.lit("all"))))
-    return wide.select(surrogate.alias("surrogate_id"), "customer_id", F.col("period_start").alias("transaction_date"),
+    return wide.select(surrogate.alias("surrogate_id"), "customer_id", F.coalesce("period_start", "last_activity").alias("transaction_date"),
                        *[f"mat_{m}_{c}" for m in material_ids
                          for c in ("total_sold_quantity", "total_sold_transactions", "foc_ratio")],
                        "total_transactions")

@@ -8,7 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from persona_spark.jobs import build_jobs, inputs, streaming_jobs
+from persona_spark.jobs import build_jobs, inputs, streaming_jobs, warehouse_jobs
 from persona_spark.operators import metrics as mt
 from persona_spark.operators import quality as q
 from persona_spark.operators.relational import map_batches, snapshot_filter
@@ -130,3 +130,9 @@ def test_a_later_export_replaces_the_earlier_one(spark, sf0001):
 def test_period_filters_reach_the_scan(spark, sf0001):
     plan = inputs.fact(spark, sf0001, (2024, 2024))._jdf.queryExecution().executedPlan().toString()
     assert "GreaterThanOrEqual(year,2024)" in plan
+
+
+def test_summary_over_all_time_has_the_last_activity(spark, sf0001):
+    summary = warehouse_jobs.customer_summary(spark, sf0001).select("customer_id", "transaction_date")
+    lines = inputs.unified(spark, sf0001).where("is_valid AND material_id IS NOT NULL")
+    assert formats.same_bag(summary, lines.groupBy("customer_id").agg(F.max("transaction_date").alias("transaction_date")))
