@@ -51,6 +51,12 @@ def alert_episodes(spark: SparkSession, base_dir: str) -> DataFrame:
     return mt.alert_episodes(_points(spark, base_dir), _rules(spark, base_dir))
 
 
+def incident_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Failed operations and running traces of every alert episode."""
+    return mt.incident_report(alert_episodes(spark, base_dir), _rules(spark, base_dir),
+                              read_table(spark, base_dir, "operation_log"), read_table(spark, base_dir, "trace_spans"))
+
+
 def metric_retention(spark: SparkSession, base_dir: str, as_of: datetime | None = None, retention_days: int = 7,
                      max_points: int = 1000) -> DataFrame:
     """Keep recent points and traces; both are written, the kept points are returned."""

@@ -261,6 +261,12 @@ def persona_status_change(spark: SparkSession, base_dir: str, k: int = DEFAULT_K
     return status_changes(monthly_personas(spark, base_dir, model))
 
 
+def business_kpi_report(spark: SparkSession, base_dir: str, k: int = DEFAULT_K) -> DataFrame:
+    """Monthly retention, volume per active customer and share of Champions."""
+    model, _ = frozen_model(spark, base_dir, k)
+    return pz.business_kpis(inputs.unified(spark, base_dir), monthly_personas(spark, base_dir, model))
+
+
 def persona_transition_counts(changes: DataFrame) -> DataFrame:
     """Customers per (month, old persona, new persona) from the status changes."""
     return changes.groupBy("period_key", "old_persona", "new_persona").agg(

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.exprs import is_number
+from ..session import checkpoint_root
 from . import ordered
 
 SEVERITY_ORDER = {"low": 1, "medium": 2, "high": 3, "critical": 4}
@@ -260,3 +261,33 @@ def outcome_stats(log: DataFrame, as_of: datetime, target: str = "component") ->
         F.count_if(recent).alias("last_minute_events")).select(
         target, "total", "successes", "failures", (F.col("successes") / F.col("total")).alias("success_rate"),
         "mean_success_duration_ms", "last_minute_events")
+
+
+def _hour(at: Column) -> Column:
+    return F.floor(F.unix_seconds(at.cast("timestamp")) / 3600)
+
+
+def incident_report(episodes: DataFrame, rules: DataFrame, log: DataFrame, spans: DataFrame) -> DataFrame:
+    """What went on during each alert episode: failed operations, their components, and running traces.
+
+    An episode lasts from opened_at to resolved_at, both included; an open one has no end. A trace
+    counts when one of its spans overlaps the episode, an unfinished span only by its start. Episodes
+    meet events by the hour, so no event is compared with episodes of other times.
+    """
+    checkpoint_root(episodes.sparkSession)
+    numbered = episodes.withColumn("_id", F.monotonically_increasing_id()).checkpoint()
+    last = F.greatest(log.select(F.max("ts")).scalar(), spans.select(F.max(F.greatest("start_time", "end_time"))).scalar(), F.col("opened_at"))
+    ends = numbered.select("_id", "opened_at", F.coalesce("resolved_at", last).alias("_end"))
+    hours = ends.withColumn("_hour", F.explode(F.sequence(_hour(F.col("opened_at")), _hour(F.col("_end")))))
+    failed = log.where(~F.col("success")).select("ts", "component", _hour(F.col("ts")).alias("_hour"))
+    operations = (hours.join(failed, "_hour").where(F.col("ts").between(F.col("opened_at"), F.col("_end"))).groupBy("_id")
+                  .agg(F.count(F.lit(1)).alias("failed_operations"), F.array_sort(F.collect_set("component")).alias("failed_components")))
+    running = spans.select("trace_id", "start_time", F.coalesce("end_time", "start_time").alias("_stop"))
+    running = running.withColumn("_hour", F.explode(F.sequence(_hour(F.col("start_time")), _hour(F.col("_stop")))))
+    traces = (hours.join(running, "_hour").where((F.col("start_time") <= F.col("_end")) & (F.col("_stop") >= F.col("opened_at")))
+              .groupBy("_id").agg(F.count_distinct("trace_id").alias("affected_traces")))
+    return (numbered.join(rules.select("rule_id", "metric_name", "severity"), "rule_id").join(operations, "_id", "left").join(traces, "_id", "left")
+            .select("rule_id", "metric_name", "severity", "opened_at", "resolved_at", "trigger_value",
+                    F.coalesce("failed_operations", F.lit(0)).cast("bigint").alias("failed_operations"),
+                    F.coalesce("failed_components", F.array().cast("array<string>")).alias("failed_components"),
+                    F.coalesce("affected_traces", F.lit(0)).cast("bigint").alias("affected_traces")))

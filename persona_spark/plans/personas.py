@@ -235,3 +235,26 @@ class SegmentationModel:
         personas = {r["cluster"]: r["persona"] for r in spark.read.parquet(f"{path}/personas").collect()}
         meta = {r["key"]: r["value"] for r in spark.read.parquet(f"{path}/metadata").collect()}
         return SegmentationModel(scaler, centres, personas, meta)
+
+
+def business_kpis(transactions: DataFrame, history: DataFrame) -> DataFrame:
+    """Customer retention, volume per active customer and share of Champions, per calendar month.
+
+    ``transactions`` are unified rows, of which the valid sales count; ``history`` has a persona per
+    customer and period_key. Months without sales between the first and the last are listed too.
+    """
+    active = (transactions.where("is_valid AND transaction_type = 'sales'").groupBy("customer_id", F.col("transaction_date").alias("month"))
+              .agg(F.sum("quantity").alias("quantity")))
+    before = active.select("customer_id", F.add_months("month", 1).alias("month"), F.lit(1).alias("retained"))
+    monthly = active.join(before, ["customer_id", "month"], "left").groupBy("month").agg(
+        F.count(F.lit(1)).alias("active"), F.count("retained").alias("retained"), F.sum("quantity").alias("quantity"))
+    months = monthly.agg(F.min("month").alias("a"), F.max("month").alias("b")).where("a IS NOT NULL").select(
+        F.explode(F.sequence("a", "b", F.expr("interval 1 month"))).alias("month"))
+    former = monthly.select(F.add_months("month", 1).alias("month"), F.col("active").alias("former"))
+    shares = history.groupBy("period_key").agg((F.count_if(F.col("persona") == PERSONAS[0]) / F.count("persona")).alias("champion_share"))
+    number = lambda c: F.coalesce(c, F.lit(0)).cast("bigint")
+    return (months.join(monthly, "month", "left").join(former, "month", "left")
+            .withColumn("period_key", (F.year("month") * 100 + F.month("month")).cast("int")).join(shares, "period_key", "left")
+            .select("period_key", number("active").alias("active_customers"), number("retained").alias("retained_customers"),
+                    (number("retained") / F.col("former")).alias("retention_rate"), number("quantity").alias("sold_quantity"),
+                    (F.col("quantity") / F.col("active")).alias("quantity_per_customer"), "champion_share"))
