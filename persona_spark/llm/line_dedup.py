@@ -33,15 +33,18 @@ VARIANTS = """IF(longer,
     array(struct(0 AS place, xxhash64(hole, segment) AS variant)))"""
 
 
-def document_lines(docs: DataFrame, min_chars: int) -> DataFrame:
-    """Lines of at least ``min_chars`` characters without outer white space: at (doc_id, line number), line, n, id."""
+def document_lines(docs: DataFrame) -> DataFrame:
+    """Lines that are not blank, without outer white space: at (doc_id, line number), line, n, id."""
     lines = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     return (lines.select(F.struct("doc_id", "line_no").alias("at"), F.btrim("line", F.lit(" \t\r")).alias("line"))
-            .withColumn("n", F.length("line")).where(F.col("n") >= min_chars).withColumn("id", F.unhex(F.md5("line"))))
+            .withColumn("n", F.length("line")).where(F.col("n") > 0).withColumn("id", F.unhex(F.md5("line"))))
 
 
 def near_lines(lines: DataFrame, distinct: DataFrame) -> DataFrame:
-    """For each different line within one edit of an earlier one: its id and that line's place, ``near``."""
+    """For each different line within one edit of an earlier one: its id and that line's place, ``near``.
+
+    Only lines with ``halves`` take part.
+    """
     halves = distinct.select("id", F.explode("halves").alias("half"))
     shared = halves.groupBy("half").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a != b").select("half")
     wanted = halves.join(shared, "half", "left_semi").select("id").distinct().join(distinct.select("id", "first"), "id")
@@ -70,10 +73,11 @@ def repeated_lines(docs: DataFrame, min_chars: int = 20) -> DataFrame:
 
     Earlier means a smaller doc_id, or the same one and a smaller line number (from 0). One row
     per repeated line: doc_id, line_no, and the earliest line it repeats, kept_doc_id and
-    kept_line_no. Lines under ``min_chars`` characters, null and empty texts give no rows.
+    kept_line_no. Lines under ``min_chars`` characters count as repeated only if they are equal: in
+    short ones a single character often makes another word. Blank lines and null texts give no rows.
     """
-    lines = document_lines(docs, min_chars)
-    distinct = materialise(lines.withColumn("halves", F.expr(HALVES)).groupBy("id").agg(
+    lines = document_lines(docs)
+    distinct = materialise(lines.withColumn("halves", F.when(F.col("n") >= min_chars, F.expr(HALVES))).groupBy("id").agg(
         F.min("at").alias("first"), F.count(F.lit(1)).alias("times"), F.first("halves").alias("halves")), "distinct_lines")
     near = near_lines(lines, distinct)
     kept = (distinct.select("id", "first", "times").join(near, "id", "left").where("times > 1 OR near IS NOT NULL")

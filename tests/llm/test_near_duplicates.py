@@ -77,10 +77,11 @@ def test_repeated_lines_equal_all_pairs(documents):
         at, c = pick.randrange(len(line)), pick.choice("abcé")
         return pick.choice([line, line[:at] + c + line[at + 1:], line[:at] + c + line[at:], line[:at] + line[at + 1:]])
 
-    texts = [None, "", "short\nshort"] + ["\n".join(edit(edit(pick.choice(base))) for _ in range(4)) for _ in range(50)]
+    texts = [None, "", "short\nshort\n\nshore\n \n short"] + ["\n".join(edit(edit(pick.choice(base))) for _ in range(4)) for _ in range(50)]
     lines = [((d, i), x.strip(" \t\r")) for d, t in enumerate(texts) for i, x in enumerate((t or "").split("\n"))]
-    lines = [(at, x) for at, x in lines if len(x) >= 20]
-    want = {at: next((b for b, y in lines if b < at and one_edit(x, y)), None) for at, x in lines}
+    lines = [(at, x) for at, x in lines if x]
+    alike = lambda x, y: x == y or min(len(x), len(y)) >= 20 and one_edit(x, y)
+    want = {at: next((b for b, y in lines if b < at and alike(x, y)), None) for at, x in lines}
     got = {(r[0], r[1]): (r[2], r[3]) for r in line_dedup.repeated_lines(documents(texts)).collect()}
     assert got == {at: b for at, b in want.items() if b}
 
