@@ -87,12 +87,16 @@ def repeated_lines(docs: DataFrame, min_chars: int = 20) -> DataFrame:
 
 
 def drop_repeated_lines(docs: DataFrame, min_chars: int = 20) -> DataFrame:
-    """The documents without their repeated lines. Those of which nothing but white space is left go.
+    """The documents without their repeated lines. Those with no line of their own go.
 
-    Documents that had no text from the start stay as they are. Other columns are kept.
+    Repeated lines under ``min_chars`` characters are cut only with the whole document: beside other
+    lines, they belong to the text. Documents that had no text from the start stay as they are.
+    Other columns are kept.
     """
     repeated = repeated_lines(docs, min_chars).groupBy("doc_id").agg(F.collect_set("line_no").alias("_repeated"))
-    left = F.array_join(F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("_repeated", i)), "\n")
+    length = lambda line: F.length(F.btrim(line, F.lit(" \t\r")))
+    own = F.filter(F.split("text", "\n"), lambda line, i: (length(line) > 0) & ~F.array_contains("_repeated", i))
+    left = F.filter(F.split("text", "\n"), lambda line, i: (length(line) < min_chars) | ~F.array_contains("_repeated", i))
     joined = docs.join(repeated.withColumnRenamed("doc_id", "_doc_id"), F.col("doc_id") == F.col("_doc_id"), "left")
-    return (joined.withColumn("text", F.when(F.col("_repeated").isNull(), F.col("text")).otherwise(left))
-            .where(F.col("_repeated").isNull() | (F.btrim("text", F.lit(" \t\r\n")) != "")).select(*docs.columns))
+    return (joined.where(F.col("_repeated").isNull() | (F.size(own) > 0))
+            .withColumn("text", F.when(F.col("_repeated").isNull(), F.col("text")).otherwise(F.array_join(left, "\n"))).select(*docs.columns))

@@ -92,3 +92,10 @@ def test_documents_lose_their_repeated_lines_only(documents):
     kept = line_dedup.drop_repeated_lines(docs)
     assert kept.columns == docs.columns
     assert {r["doc_id"]: r["text"] for r in kept.collect()} == {0: line + "\nshort", 1: "own words", 3: None, 4: ""}
+
+
+def test_copies_go_with_their_short_lines(documents):
+    text = "This line is long enough to be compared.\nShort one.\n\nBye."
+    docs = documents([text, text, "Something else that nobody wrote before.\nBye.", "Bye.\n" + text + "\nNew."])
+    kept = {r["doc_id"]: r["text"] for r in line_dedup.drop_repeated_lines(docs).collect()}
+    assert kept == {0: text, 2: "Something else that nobody wrote before.\nBye.", 3: "Bye.\nShort one.\n\nBye.\nNew."}
