@@ -10,7 +10,7 @@ that no format describes, such as a phone number in a local notation.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -27,7 +27,9 @@ DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 ADDRESS = re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 CARD = re.compile(r"(?<![0-9])[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-IDENTIFIER = re.compile(r"[0-9]\S*")
+# The rest of a word from its first digit, or from its first other character between two letters.
+IDENTIFIER = re.compile(r"(?:[0-9]|(?<=[^\W\d_])(?:[^\w\s]|_)+(?=[^\W\d_]))\S*")
+DIGIT_GROUPS = re.compile(r"(?<![0-9])\(?[0-9]++(?:[ ()-]{1,3}[0-9]++)+")
 EDGES = ".,;:!?()[]{}<>\"'|"
 
 
@@ -75,9 +77,9 @@ def contexts(text: str, start: int, end: int) -> list[str]:
     return found + ([f"{before[-1]} _ {after[0]}"] if before and after else [])
 
 
-def identifiers(text: str, known: list[tuple[int, int, int]]) -> Iterator[tuple[int, int]]:
-    """Words with a digit, 5 to 64 characters long, outside the known spans."""
-    known, i, done = sorted((a, b) for a, _, b in known), 0, 0
+def words(text: str) -> Iterator[tuple[int, int]]:
+    """Words with a digit, or with another character between letters, without punctuation around them."""
+    done = 0
     for m in IDENTIFIER.finditer(text):
         start, end = m.span()
         while start > done and not text[start - 1].isspace():
@@ -87,15 +89,39 @@ def identifiers(text: str, known: list[tuple[int, int, int]]) -> Iterator[tuple[
             start += 1
         while end > start and text[end - 1] in EDGES:
             end -= 1
+        yield start, end
+
+
+def digit_groups(text: str) -> Iterator[tuple[int, int]]:
+    """Runs of digit groups with spaces, brackets or hyphens between them."""
+    for m in DIGIT_GROUPS.finditer(text):
+        yield m.start() + (m[0][0] == "(" and ")" not in m[0]), m.end()
+
+
+def unknown(spans: Iterable[tuple[int, int]], known: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    """The spans of 5 to 64 characters that touch no known one; both are sorted."""
+    i = 0
+    for start, end in spans:
         while i < len(known) and known[i][1] <= start:
             i += 1
         if 5 <= end - start <= 64 and (i == len(known) or known[i][0] >= end):
             yield start, end
 
 
+def identifiers(text: str, known: list[tuple[int, int, int]]) -> Iterator[tuple[int, int, int | None]]:
+    """Possible identifiers outside the known spans: start, end, and for a word in a run of digit groups the run's start."""
+    known = sorted((a, b) for a, _, b in known)
+    runs, i = [x for x in unknown(digit_groups(text), known) if " " in text[x[0]:x[1]]], 0
+    yield from ((a, b, None) for a, b in runs)
+    for start, end in unknown(words(text), known):
+        while i < len(runs) and runs[i][1] <= start:
+            i += 1
+        yield start, end, runs[i][0] if i < len(runs) and runs[i][0] < end else None
+
+
 SPAN = "struct<start:long,kind:int,end:long>"
 FOUND_SCHEMA = (f"doc_id long, spans array<{SPAN}>, "
-                "mentions array<struct<start:long,end:long,kind:int,instance:string,patterns:array<string>>>")
+                "mentions array<struct<start:long,end:long,run:long,kind:int,instance:string,patterns:array<string>>>")
 
 
 def _read_text(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -103,14 +129,18 @@ def _read_text(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = []
         for doc_id, text in zip(batch["doc_id"], batch["text"]):
             spans = format_spans(text)
-            mentions = [(a, b, kind, text[a:b].lower(), contexts(text, a, b)) for a, kind, b in spans if b - a <= 64]
-            if DIGIT.search(text):
-                mentions += [(a, b, None, text[a:b].lower(), contexts(text, a, b)) for a, b in identifiers(text, spans)]
+            mentions = [(a, b, None, kind, text[a:b].lower(), contexts(text, a, b)) for a, kind, b in spans if b - a <= 64]
+            mentions += [(a, b, run, None, text[a:b].lower(), contexts(text, a, b)) for a, b, run in identifiers(text, spans)]
             rows.append((doc_id, [dict(start=a, kind=k, end=b) for a, k, b in spans],
-                         [dict(start=a, end=b, kind=k, instance=i, patterns=p) for a, b, k, i, p in mentions]))
+                         [dict(start=a, end=b, run=r, kind=k, instance=i, patterns=p) for a, b, r, k, i, p in mentions]))
         yield pd.DataFrame(rows, columns=["doc_id", "spans", "mentions"])
 
 
+def can_be(kind: str) -> Column:
+    """Whether the column ``instance`` can be of a kind: only e-mail addresses do without digits."""
+    return (F.col(kind) == KINDS.index("email")) | F.col("instance").rlike("[0-9]")
+
+
 def score_patterns(links: DataFrame, rounds: int = 3, least_seeds: int = 5) -> DataFrame:
     """Score (pattern, kind) from distinct ``links`` of pattern, instance and kind (null: unknown).
 
@@ -120,7 +150,7 @@ def score_patterns(links: DataFrame, rounds: int = 3, least_seeds: int = 5) -> D
     """
     seeded = (links.where("kind is not null").groupBy("pattern", "kind").agg(F.count(F.lit(1)).alias("seeds"))
               .where(F.col("seeds") >= least_seeds).select("pattern", F.col("kind").alias("target")))
-    graph = materialise(links.join(seeded, "pattern").select(
+    graph = materialise(links.join(seeded, "pattern").where(F.col("kind").isNotNull() | can_be("target")).select(
         "pattern", "target", "instance", F.when(F.col("kind").isNotNull(), (F.col("kind") == F.col("target")).cast("double")).alias("known")),
         "pattern_graph")
     scores = graph.groupBy("pattern", "target").agg(F.avg(F.coalesce("known", F.lit(0.0))).alias("score"))
@@ -153,9 +183,13 @@ def find_personal_data(docs: DataFrame, confidence: float = 0.8) -> DataFrame:
     mentions = read.select("doc_id", F.explode("mentions").alias("m")).select("doc_id", "m.*")
     uses = mentions.withColumn("pattern", F.explode("patterns"))
     scores = score_patterns(uses.select("pattern", "instance", "kind").distinct()).where(F.col("score") >= confidence)
-    added = (uses.where("kind is null").select("doc_id", "start", "end", "pattern").join(scores.select("pattern", "kind", "score"), "pattern")
-             .groupBy("doc_id", "start", "end").agg(F.max_by("kind", F.struct("score", -F.col("kind"))).alias("kind"))
-             .groupBy("doc_id").agg(F.collect_list(F.struct("start", "kind", "end")).alias("added")))
+    span = F.struct("start", "kind", "end")
+    added = (uses.where("kind is null").select("doc_id", "start", "end", "run", "instance", "pattern")
+             .join(scores.select("pattern", "kind", "score"), "pattern").where(can_be("kind"))
+             .groupBy("doc_id", "start", "end", "run").agg(F.max_by("kind", F.struct("score", -F.col("kind"))).alias("kind"))
+             # A whole run of digit groups takes the place of the words in it.
+             .groupBy("doc_id", F.coalesce("run", "start")).agg(F.max(F.when(F.col("run").isNull(), span)).alias("whole"), F.collect_list(span).alias("parts"))
+             .groupBy("doc_id").agg(F.flatten(F.collect_list(F.when(F.col("whole").isNotNull(), F.array("whole")).otherwise(F.col("parts")))).alias("added")))
     both = F.concat("spans", F.coalesce("added", F.array().cast(f"array<{SPAN}>")))
     return read.select("doc_id", "spans").join(added, "doc_id", "left").select(
         "doc_id", F.col("spans").alias("format_spans"), F.array_sort(both).alias("spans"))

@@ -42,6 +42,21 @@ def test_contexts_reveal_identifiers_without_a_standard_format(documents):
     assert personal_data.find_personal_data(documents([])).count() == 0
 
 
+def test_contexts_reveal_spaced_numbers_and_addresses_without_digits(documents):
+    # Made-up phone numbers and addresses.
+    texts = [f"Reach me by phone at +1 ({200 + i}) 555-01{i:02d} today" for i in range(12)]
+    texts += [f"Please write an e-mail to {name}@example.org soon" for name in "ann bob cem dan eva fay gus hal".split()]
+    hidden = {"Reach me by phone at {} today": ["614 555 8001", "(614) 555-8001", "61455 80012"],
+              "Please write an e-mail to {} soon": ["ann[at]example.org", "bob(at)example(dot)org"]}
+    want = {len(texts) + i: x for i, x in enumerate((t.format(x), x, kind) for (t, found), kind in zip(hidden.items(), (3, 0)) for x in found)}
+    texts += [text for text, _, _ in want.values()] + ["Reach me by phone at well-known today", "in 614 555 8001 parts"]
+    rows = {r["doc_id"]: r for r in personal_data.find_personal_data(documents(texts)).collect()}
+    for i, (text, found, kind) in want.items():
+        assert [tuple(s) for s in rows[i]["spans"]] == [(text.index(found), kind, text.index(found) + len(found))]
+    assert not rows[len(texts) - 2]["spans"] and not rows[len(texts) - 1]["spans"]
+    assert not list(personal_data.identifiers("1" * 100_000 + " " + "a" * 100_000 + "-" * 100_000, []))
+
+
 def test_counts_equal_greedy_longest_match(documents):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as f:
         vocabulary = {base64.b64decode(line.split()[0]) for line in f}
