@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import compression_quality, decontamination, imatch, language, line_dedup, longest_match, packing, shingle_join
+from . import compression_quality, decontamination, imatch, language, line_dedup, longest_match, packing, phrase_graph, shingle_join
 from . import personal_data as personal_data_search
 from .common import held_out
 
@@ -64,3 +64,8 @@ def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = read_table(spark, base_dir, "documents")
     found = language.identify_languages(docs, language.fit_languages(docs))
     return found.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score")
+
+
+def phrase_collocations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each language's first 2,000 phrases of two to five words that occur together beyond chance."""
+    return phrase_graph.collocations(read_table(spark, base_dir, "documents"))
