@@ -140,32 +140,29 @@ def count_edges(texts: DataFrame, order: int, frequent: Frequent) -> DataFrame:
     return texts.mapInArrow(count, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
 
 
-def node_counts(edge_counts: DataFrame, shortest: int, least: int) -> DataFrame:
-    """lang, phrase, words and n of all phrases of ``shortest`` words or more that occur ``least`` times.
+def node_counts(edge_counts: DataFrame, least: int) -> DataFrame:
+    """lang, phrase, words and n of all phrases of two words or more that occur ``least`` times.
 
     What leaves a node, with the pieces that end there, are the edges and ends that start with
     its phrase.
     """
-    words = F.split("phrase", " ")
-    lengths = F.filter(F.sequence(F.lit(1), F.size("split")), lambda k: k >= shortest)
-    starts = edge_counts.withColumn("split", words).select("lang", "n", "split", F.explode(lengths).alias("words"))
+    lengths = F.sequence(F.lit(2), F.size("split"))
+    starts = edge_counts.withColumn("split", F.split("phrase", " ")).select("lang", "n", "split", F.explode(lengths).alias("words"))
     return (starts.groupBy("lang", F.array_join(F.slice("split", F.lit(1), F.col("words")), " ").alias("phrase"), "words")
             .agg(F.sum("n").alias("n")).where(F.col("n") >= least))
 
 
 def phrase_counts(texts: DataFrame, longest: int, least: int) -> tuple[DataFrame, DataFrame]:
     """Counts of the frequent phrases of up to ``longest`` words, and of all words per language."""
-    frequent, known, totals = Frequent(), None, None
-    for order in sorted({1, 2, longest}):
-        counted = count_edges(texts, order, frequent)
-        if order == 1:
-            counted = materialise(counted, "word_counts")
-            totals = counted.groupBy("lang").agg(F.sum("n").alias("total"))
-        found = materialise(node_counts(counted, 2 if order > 2 else order, least), "phrase_counts")
-        if order < longest:
-            frequent.add(found.where(F.col("words") == order), order)
-        known = found if order == 1 else known.where("words = 1").unionByName(found)
-    return known, totals
+    frequent = Frequent()
+    every_word = materialise(count_edges(texts, 1, frequent), "word_counts")
+    words = every_word.where(F.col("n") >= least)
+    frequent.add(words, 1)
+    if longest > 2:
+        frequent.add(materialise(count_edges(texts, 2, frequent).where(F.col("n") >= least), "pair_counts"), 2)
+    longer = materialise(node_counts(count_edges(texts, longest, frequent), least), "phrase_counts")
+    totals = every_word.groupBy("lang").agg(F.sum("n").alias("total"))
+    return words.withColumn("words", F.lit(1)).unionByName(longer), totals
 
 
 def compacted(counts: DataFrame) -> DataFrame:
