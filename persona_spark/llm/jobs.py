@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import compression_quality, decontamination, imatch, language, line_dedup, longest_match, packing, phrase_graph, shingle_join
+from . import (compression_quality, decontamination, imatch, language, line_dedup, linear_grouping, longest_match, packing,
+               phrase_graph, shingle_join)
 from . import personal_data as personal_data_search
 from .common import held_out
 
@@ -16,6 +17,11 @@ def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     return packing.pack_documents(read_table(spark, base_dir, "documents"))
 
 
+def packed_whole_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All documents in few sequences of at most 4,096 tokens, cut only where longer than that; one row per piece."""
+    return linear_grouping.pack_whole_documents(read_table(spark, base_dir, "documents"))
+
+
 def personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
     """Personal data of every document: counts and digest of standard formats, and all spans."""
     found = personal_data_search.find_personal_data(read_table(spark, base_dir, "documents"))
