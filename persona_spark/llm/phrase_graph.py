@@ -5,16 +5,17 @@ the nodes that overlap. Only edges are counted in the texts, and with them the s
 that end a piece of text. The count of any shorter phrase follows from these: it is the flow out
 of its nodes, plus the pieces that end with it.
 
-The graph grows in rounds (words, pairs, then the full order). An edge that is too rare in one
-round breaks the texts there in the next, so long phrases are only counted where all their
-parts are frequent. Edges to keep travel as a bit table of fixed size; rare ones that slip through
-it are counted exactly later on and then dropped.
+The graph grows in rounds (words, pairs, then the full order). What is too rare in one round
+breaks the texts there in the next, so long phrases are only counted where all their parts are
+frequent. Pairs are counted by hash, as they only serve to break texts, and what is frequent travels as
+a bit table of fixed size. Rare phrases that slip through are counted exactly in the last round
+and then dropped.
 """
 
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -42,12 +43,12 @@ def word_codes(lang: str, words: list[bytes]) -> np.ndarray:
     return np.fromiter((zlib.crc32(w, seed) for w in words), np.uint64, len(words))
 
 
-def filter_places(codes: list[np.ndarray]) -> np.ndarray:
-    """Places in the bit table of phrases, given the codes of their first, second, ... words."""
+def phrase_codes(codes: list[np.ndarray]) -> np.ndarray:
+    """Hashes of phrases, given the codes of their first, second, ... words."""
     code = np.zeros(len(codes[0]), np.uint64)
     for following in codes:
         code = mixed(code * np.uint64(3) + following)
-    return (code >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
+    return code
 
 
 class Frequent:
@@ -57,87 +58,103 @@ class Frequent:
         self.tables: dict[int, np.ndarray] = {}
 
     def add(self, phrases: DataFrame, length: int) -> None:
-        """Set the bits of all phrases (lang, phrase) of one length, built slice by slice on the executors."""
-        def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for batch in batches:
-                for lang, rows in batch.groupby("lang"):
-                    words = [p.encode().split(b" ") for p in rows["phrase"]]
-                    at = filter_places([word_codes(lang, list(w)) for w in zip(*words)])
-                    yield pd.DataFrame({"slice": at >> SLICE_BITS, "at": at & ((1 << SLICE_BITS) - 1)})
-
+        """Set the bits of all phrases (hash ``code``) of one length, slice by slice on the executors."""
         def join(rows: pd.DataFrame) -> pd.DataFrame:
             bits = np.zeros(1 << SLICE_BITS, np.uint8)
             bits[rows["at"]] = 1
             return pd.DataFrame({"slice": [rows["slice"].iloc[0]], "bits": [np.packbits(bits).tobytes()]})
 
+        place = F.shiftrightunsigned("code", 64 - FILTER_BITS)
+        places = phrases.select(place.alias("at")).distinct().select(F.shiftright("at", SLICE_BITS).alias("slice"), (F.col("at") % (1 << SLICE_BITS)).alias("at"))
         table = np.zeros((1 << FILTER_BITS - SLICE_BITS, 1 << SLICE_BITS - 3), np.uint8)
-        slices = phrases.mapInPandas(place, "slice long, at long").distinct().groupBy("slice")
-        for row in slices.applyInPandas(join, "slice long, bits binary").collect():  # the table's fixed size
+        for row in places.groupBy("slice").applyInPandas(join, "slice long, bits binary").collect():  # the table's fixed size
             table[row["slice"]] = np.frombuffer(row["bits"], np.uint8)
         self.tables[length] = table.ravel()
 
     def has(self, codes: list[np.ndarray]) -> np.ndarray:
-        at = filter_places(codes)
+        at = (phrase_codes(codes) >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
         return (self.tables[len(codes)][at >> 3] >> (7 - (at & 7)).astype(np.uint8) & 1).astype(bool)
 
 
-def edges(lang: str, text: bytes, order: int, frequent: Frequent) -> tuple[pa.Array, np.ndarray]:
-    """Different phrases that start at the words of ``text``, and how often each does.
+class Block:
+    """The words of some texts of one language.
 
-    A phrase has ``order`` words, or fewer where the piece ends or a rare word or pair breaks it.
-    Beyond order 1, words without a successor are left out, as words were counted before.
+    ``ids`` has a number per word, 0 where nothing can cross: at the end of a piece and at rare
+    words. ``joined`` says whether a word and the next one stand together and are frequent.
     """
-    spaced = text.translate(TO_WORDS).replace(b"\n", b" \xff ")
-    words = pc.split_pattern(pa.array([spaced], pa.large_binary()), b" ").flatten().dictionary_encode()
-    vocabulary, ids = words.dictionary, words.indices.to_numpy().astype(np.int64) + 1
-    plain = vocabulary.to_pylist()
-    codes = np.append(np.uint64(0), word_codes(lang, plain))
-    keep = frequent.has([codes]) if 1 in frequent.tables else np.ones(len(codes), bool)
-    gap = np.append(False, np.array([w == b"" for w in plain], bool))
-    keep[1:] &= np.array([w != END for w in plain], bool)
-    ids = ids[~gap[ids]]
-    ids = np.append(np.where(keep[ids], ids, 0), np.zeros(order, np.int64))  # 0: nothing can cross here
-    joined = (ids[:-1] > 0) & (ids[1:] > 0)
-    if 2 in frequent.tables:
-        at = np.flatnonzero(joined)
-        joined[at] = frequent.has([codes[ids[at]], codes[ids[at + 1]]])
-    starts = np.flatnonzero(ids if order == 1 else joined)
-    columns, unbroken = [ids[starts]], np.ones(len(starts), bool)
-    for i in range(1, order):
-        unbroken = unbroken & joined[starts + i - 1]
-        columns.append(np.where(unbroken, ids[starts + i], 0))
-    group = columns[0]
-    for column in columns[1:]:
-        group = pd.factorize(group * len(codes) + column)[0]
-    _, first, counts = np.unique(group, return_index=True, return_counts=True)
-    parts = [vocabulary.take(pa.array(c[first] - 1, mask=c[first] == 0)) for c in columns]
-    return pc.binary_join_element_wise(*parts, pa.scalar(b" ", vocabulary.type), null_handling="skip").cast(pa.large_string()), counts
-
 
-def count_edges(texts: DataFrame, order: int, frequent: Frequent) -> DataFrame:
-    """Edges of the graph and phrases that end a piece: lang, phrase, n. ``texts`` has lang and text."""
+    def __init__(self, lang: str, text: bytes, frequent: Frequent):
+        spaced = text.translate(TO_WORDS).replace(b"\n", b" \xff ")
+        words = pc.split_pattern(pa.array([spaced], pa.large_binary()), b" ").flatten().dictionary_encode()
+        self.vocabulary, ids = words.dictionary, words.indices.to_numpy().astype(np.int64) + 1
+        plain = self.vocabulary.to_pylist()
+        self.codes = np.append(np.uint64(0), word_codes(lang, plain))
+        keep = frequent.has([self.codes]) if 1 in frequent.tables else np.ones(len(self.codes), bool)
+        keep[1:] &= np.array([w != END for w in plain], bool)
+        blank = np.append(False, np.array([w == b"" for w in plain], bool))
+        ids = ids[~blank[ids]]
+        self.ids = np.append(np.where(keep[ids], ids, 0), 0)
+        self.joined = np.append((self.ids[:-1] > 0) & (self.ids[1:] > 0), False)
+        if 2 in frequent.tables:
+            at = np.flatnonzero(self.joined)
+            self.joined[at] = frequent.has([self.codes[self.ids[at]], self.codes[self.ids[at + 1]]])
+
+    def pairs(self) -> pa.RecordBatch:
+        """Hashes of the different pairs of words, and how often each stands there."""
+        at = np.flatnonzero(self.joined)
+        codes, counts = np.unique(phrase_codes([self.codes[self.ids[at]], self.codes[self.ids[at + 1]]]), return_counts=True)
+        return pa.record_batch({"code": codes.view(np.int64), "n": counts})
+
+    def edges(self, lang: str, order: int) -> pa.RecordBatch:
+        """Different phrases that start at the words, and how often each does.
+
+        A phrase has ``order`` words, or fewer where the piece ends or a rare word or pair breaks it.
+        Beyond order 1, words without a successor are left out, as words were counted before.
+        """
+        starts = np.flatnonzero(self.ids if order == 1 else self.joined)
+        ids, joined = np.append(self.ids, np.zeros(order, np.int64)), np.append(self.joined, np.zeros(order, bool))
+        columns, unbroken = [ids[starts]], np.ones(len(starts), bool)
+        for i in range(1, order):
+            unbroken = unbroken & joined[starts + i - 1]
+            columns.append(np.where(unbroken, ids[starts + i], 0))
+        group = columns[0]
+        for column in columns[1:]:
+            group = pd.factorize(group * len(self.codes) + column)[0]
+        _, first, counts = np.unique(group, return_index=True, return_counts=True)
+        parts = [self.vocabulary.take(pa.array(c[first] - 1, mask=c[first] == 0)) for c in columns]
+        phrases = pc.binary_join_element_wise(*parts, pa.scalar(b" ", self.vocabulary.type), null_handling="skip")
+        return pa.record_batch({"lang": pa.repeat(lang, len(first)), "phrase": phrases.cast(pa.large_string()).cast(pa.string()), "n": counts})
+
+
+def from_blocks(texts: DataFrame, frequent: Frequent, count: Callable[[str, Block], pa.RecordBatch], schema: str) -> DataFrame:
+    """What ``count`` finds in the texts (lang, text), taken in blocks of one language."""
     shared = texts.sparkSession.sparkContext.broadcast(frequent)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: dict[str, list[bytes]] = {}
         size = 0
-
-        def counted() -> Iterator[pa.RecordBatch]:
-            for lang, block in waiting.items():
-                phrases, counts = edges(lang, b"\n".join(block), order, shared.value)
-                yield pa.record_batch({"lang": pa.repeat(lang, len(phrases)), "phrase": phrases.cast(pa.string()), "n": counts})
-            waiting.clear()
-
         for batch in batches:
             for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").to_pylist()):
                 waiting.setdefault(lang, []).append(text.encode())
                 size += len(text)
                 if size >= BLOCK_BYTES:
-                    yield from counted()
-                    size = 0
-        yield from counted()
+                    yield from (count(k, Block(k, b"\n".join(block), shared.value)) for k, block in waiting.items())
+                    waiting, size = {}, 0
+        yield from (count(k, Block(k, b"\n".join(block), shared.value)) for k, block in waiting.items())
+
+    return texts.mapInArrow(counted, schema)
+
+
+def count_edges(texts: DataFrame, order: int, frequent: Frequent) -> DataFrame:
+    """Edges of the graph and phrases that end a piece: lang, phrase, n."""
+    found = from_blocks(texts, frequent, lambda lang, block: block.edges(lang, order), "lang string, phrase string, n long")
+    return found.groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+
 
-    return texts.mapInArrow(count, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+def hashed_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for lang, words in batch.groupby("lang")["phrase"]:
+            yield pd.DataFrame({"code": phrase_codes([word_codes(lang, [w.encode() for w in words])]).view(np.int64)})
 
 
 def node_counts(edge_counts: DataFrame, least: int) -> DataFrame:
@@ -157,9 +174,10 @@ def phrase_counts(texts: DataFrame, longest: int, least: int) -> tuple[DataFrame
     frequent = Frequent()
     every_word = materialise(count_edges(texts, 1, frequent), "word_counts")
     words = every_word.where(F.col("n") >= least)
-    frequent.add(words, 1)
+    frequent.add(words.mapInPandas(hashed_words, "code long"), 1)
     if longest > 2:
-        frequent.add(materialise(count_edges(texts, 2, frequent).where(F.col("n") >= least), "pair_counts"), 2)
+        pairs = from_blocks(texts, frequent, lambda lang, block: block.pairs(), "code long, n long")
+        frequent.add(pairs.groupBy("code").agg(F.sum("n").alias("n")).where(F.col("n") >= least), 2)
     longer = materialise(node_counts(count_edges(texts, longest, frequent), least), "phrase_counts")
     totals = every_word.groupBy("lang").agg(F.sum("n").alias("total"))
     return words.withColumn("words", F.lit(1)).unionByName(longer), totals
