@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..operators import column_profiles as cp
 from ..operators import profiling as pf
+from ..session import checkpoint_root
 from ..sources.tables import PROJECT_TABLES, read_table
 from . import inputs
 
@@ -41,3 +43,16 @@ def narrow_types(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def dataset_overview(spark: SparkSession, base_dir: str) -> DataFrame:
     return pf.dataset_overview(inputs.fact(spark, base_dir))
+
+
+def column_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Missing, distinct and most frequent values and histograms of every column of the main tables."""
+    return cp.column_profile(_tables(spark, base_dir, PROFILED))
+
+
+def feature_correlations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which customer features repeat each other: linear and rank correlation of every two."""
+    checkpoint_root(spark)
+    features = inputs.features(spark, base_dir).checkpoint()  # read for values, ranks and sums
+    repeated = ("customer_id", "foc_ratio")  # the ratio is a copy of weighted_avg_foc_ratio
+    return cp.correlations(features, "customer_id", [c for c in features.columns if c not in repeated])
