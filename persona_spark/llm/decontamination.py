@@ -8,6 +8,7 @@ diagonals; bands that reach the bound are verified by aligning the passage withi
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -21,7 +22,6 @@ from .common import python_ready
 
 Q = 10
 FILTER_BITS = 22
-SLICE_CHARS = 500_000
 BLOCK_CHARS = 4_000_000
 
 
@@ -76,6 +76,16 @@ def edits_in_band(passage: np.ndarray, text: np.ndarray, shift: int, width: int)
     return int(cost[end]), int(begin[end]), end + shift + m
 
 
+def unedited_in_band(passage: np.ndarray, text: np.ndarray, shift: int, width: int) -> int | None:
+    """Where the passage first stands in ``text`` as it is, on the same diagonals as ``edits_in_band``."""
+    first = max(shift, 0)
+    part, wanted = text[first:max(first, shift + width - 1 + len(passage))].tobytes(), passage.tobytes()
+    at = part.find(wanted)
+    while at % passage.itemsize and at >= 0:
+        at = part.find(wanted, at + 1)
+    return None if at < 0 else first + at // passage.itemsize
+
+
 @dataclass
 class PassageIndex:
     """q-grams of a block of passages: sorted hashes with passage number and offset."""
@@ -112,26 +122,35 @@ class PassageIndex:
         step = self.edits[number] + 1
         band = diagonal // step
         # Bands are two steps wide and start at every step, so any k + 1 diagonals lie in one.
-        keys = np.stack([np.tile(number, 2), np.concatenate([band, band - 1]), np.tile(self.offset[entry], 2)], axis=1)
-        keys = np.unique(keys, axis=0)
-        bands, counts = np.unique(keys[:, :2], axis=0, return_counts=True)
-        return [(int(p), int(b * (self.edits[p] + 1)), int(2 * (self.edits[p] + 1)))
-                for (p, b), n in zip(bands, counts) if n >= self.bound[p]]
+        low, span = int(band.min()) - 1, int(band.max() - band.min()) + 2
+        places, which = np.unique(np.concatenate([number * span + band - low, number * span + band - 1 - low]), return_inverse=True)
+        most = int(self.offset.max()) + 1
+        grams_shared = np.unique(which * most + np.tile(self.offset[entry], 2))  # each q-gram of the passage counts once
+        counts = np.bincount(grams_shared // most, minlength=len(places))
+        passage, band = places // span, places % span + low
+        enough = counts >= self.bound[passage]
+        step = self.edits[passage[enough]] + 1
+        return list(zip(passage[enough].tolist(), (band[enough] * step).tolist(), (2 * step).tolist()))
 
     def matches(self, codes: np.ndarray) -> list[tuple[int, int, int, int]]:
         """(item, start, end, edits) of every passage found; of overlapping finds the best."""
         found: dict[int, list[tuple[int, int, int]]] = {}
         for p, shift, width in self.bands(codes):
-            edits, start, end = edits_in_band(self.passages[p], codes, shift, width)
+            start = unedited_in_band(self.passages[p], codes, shift, width)
+            if start is None:
+                edits, start, end = edits_in_band(self.passages[p], codes, shift, width)
+            else:
+                edits, end = 0, start + len(self.passages[p])
             if edits <= self.edits[p]:
                 found.setdefault(p, []).append((edits, start, end))
         kept = []
         for p, spans in found.items():
             chosen: list[tuple[int, int, int]] = []
-            for edits, start, end in sorted(spans):
-                if all(end <= a or start >= b for _, a, b in chosen):
-                    chosen.append((edits, start, end))
-            kept += [(self.items[p], start, end, edits) for edits, start, end in chosen]
+            for edits, start, end in sorted(set(spans)):
+                at = bisect_left(chosen, (start, end))  # chosen stretches are in order and don't overlap
+                if (at == 0 or chosen[at - 1][1] <= start) and (at == len(chosen) or chosen[at][0] >= end):
+                    chosen.insert(at, (start, end, edits))
+            kept += [(self.items[p], *span) for span in chosen]
         return sorted(kept)
 
 

@@ -92,6 +92,36 @@ def test_passages_are_found_with_a_few_edits(spark, documents):
     assert sorted(r["doc_id"] for r in kept.collect()) == [2, 3, 4, 6] and kept.columns == documents([]).columns
 
 
+def plain_edits(passage, text):
+    """Fewest edits between the passage and any stretch of the text."""
+    row = [0] * (len(text) + 1)
+    for i, c in enumerate(passage):
+        new = [i + 1]
+        for j, d in enumerate(text):
+            new.append(min(row[j] + (c != d), row[j + 1] + 1, new[j] + 1))
+        row = new
+    return min(row)
+
+
+def test_passages_equal_plain_edit_distance():
+    pick = random.Random(8)
+    for _ in range(150):
+        passage = "".join(pick.choice("abcd ") for _ in range(60)).strip() + "x"
+        edited = list(passage)
+        for _ in range(pick.randrange(4)):
+            edited[pick.randrange(len(edited))] = pick.choice(["", "z", "ab"])
+        text = "".join(pick.choice("abcd") for _ in range(30)) + "".join(edited) + "".join(pick.choice("abcd") for _ in range(30))
+        index = decontamination.PassageIndex([5], [decontamination.code_points(passage)], 0.08)
+        found = index.matches(decontamination.code_points(text))
+        edits = plain_edits(passage, text)
+        assert (min(e for *_, e in found) == edits) if edits <= index.edits[0] else not found
+
+
+def test_passages_of_one_repeated_character_are_found_fast():
+    index = decontamination.PassageIndex([5], [decontamination.code_points("-" * 80)], 0.08)
+    assert index.matches(decontamination.code_points("-" * 20_000))[0] == (5, 0, 80, 0)
+
+
 def test_fingerprints_follow_the_descending_order(documents):
     pick = random.Random(6)
     words = [f"term{i}" for i in range(300)]
