@@ -24,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .common import materialise, python_ready
+from .common import materialise, python_ready, shuffles_released
 
 TO_WORDS = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\r\x0b\x0c", b"abcdefghijklmnopqrstuvwxyz \n\n\n\n\n\n\n\n\n")
 END = b"\xff"  # stands between pieces; never a byte of UTF-8
@@ -214,7 +214,8 @@ def collocations(docs: DataFrame, longest: int = 5, least: int = 100, top: int =
     give no rows, and other columns are ignored. Ties go by count, then by the phrase's bytes.
     """
     texts = python_ready(docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text").where("text is not null"))
-    counts, totals = phrase_counts(texts, longest, least)
+    with shuffles_released(docs.sparkSession):
+        counts, totals = phrase_counts(texts, longest, least)
     split = F.split("phrase", " ")
     cuts = compacted(counts.where("words > 1")).select(
         "lang", "phrase", F.col("n").alias("a"), "words", F.explode(F.sequence(F.lit(1), F.col("words") - 1)).alias("k"))
