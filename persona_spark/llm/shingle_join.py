@@ -1,26 +1,29 @@
 """Exact Jaccard self-join of documents on word shingles, with signature trees.
 
 1. Every text becomes a set of hashed five-word shingles; equal sets count once.
-2. Shingles are dealt by hash range to find those that several sets share. A set that shares too
-   few can't reach the similarity and leaves. The others keep as keys their rarest shared
-   shingles, so many that any two similar sets have a key in common.
-3. Sets connected by keys form families. Within a family, a tree of nodes with OR-combined token
+2. All sets order their shingles alike, common ones last. Similar sets share several of their first
+   ones, so these alone decide which sets can have a partner; most sets leave here.
+3. The remaining sets' shingles are dealt by hash range to find those that several sets share. A set
+   that shares too few can't reach the similarity and leaves. The others keep as keys their rarest
+   shared shingles, so many that any two similar sets have a key in common.
+4. Sets connected by keys form families. Within a family, a tree of nodes with OR-combined token
    bitmaps and size ranges is traversed against itself; pairs of nodes whose largest possible
    overlap is too small are pruned, and the pairs of sets left are compared exactly. Families
    larger than a tile are compared tile by tile in separate tasks.
-4. Links become components.
+5. Links become components.
 
 Between steps, arrays of many sets travel packed in one row.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from .common import materialise, partitions_for, python_ready
@@ -32,6 +35,9 @@ BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 PACK_SHINGLES = 300_000
 BUCKET_SHINGLES = 1_000_000
 TILE_SETS = 1_024
+TILE_SHINGLES = 1_000_000
+FILTER_BITS = 1 << 27  # 16 MB, sent to every executor
+FILTER_KEYS = FILTER_BITS // 8
 LEAF_SETS = 32
 COMMON = 255  # the rarity class of frequent shingles, which rank last
 
@@ -98,13 +104,13 @@ def set_key(hashes: np.ndarray) -> int:
     return int(np.uint64(xxhash.xxh3_64_intdigest(hashes.tobytes())).astype(np.int64))
 
 
-def _distinct_sets(texts: Iterator[str]) -> Iterator[tuple[list[int], list[np.ndarray]]]:
-    """Keys and shingles of the different non-empty sets, in packs of bounded size."""
+def _distinct_sets(texts: Iterator[str], wanted: Callable[[int], bool] = lambda key: True) -> Iterator[tuple[list[int], list[np.ndarray]]]:
+    """Keys and shingles of the different non-empty sets with a wanted key, in packs of bounded size."""
     keys: dict[int, np.ndarray] = {}
     size = 0
     for text in texts:
         hashes = shingles(text)
-        if len(hashes) and (key := set_key(hashes)) not in keys:
+        if len(hashes) and (key := set_key(hashes)) not in keys and wanted(key):
             keys[key] = hashes
             size += len(hashes)
             if size >= PACK_SHINGLES:
@@ -138,6 +144,87 @@ def frequent_shingles(texts: DataFrame, sets: int, share: float = 0.001, least:
     return np.sort(np.array([r["shingle"] for r in found], np.int64).view(np.uint64))
 
 
+def _is_common(hashes: np.ndarray, common: np.ndarray) -> np.ndarray:
+    if not len(common):
+        return np.zeros(len(hashes), bool)
+    return common[np.minimum(np.searchsorted(common, hashes), len(common) - 1)] == hashes
+
+
+def least_meetings(n: np.ndarray, percent: int) -> np.ndarray:
+    """How many of its first shingles a set of n shares with any similar set of n or more."""
+    return least_overlap(n, percent) // 8 + 1
+
+
+def _first_shingles(keys: np.ndarray, packed: list[np.ndarray], common: np.ndarray, percent: int, buckets: int) -> Iterator[tuple]:
+    """Every set's first shingles, dealt by one half of their hash; sets that have common ones among these come without shingles.
+
+    Of n shingles, all but ``least_overlap`` can be missing in a similar set. With ``least_meetings``
+    more, two similar sets have at least the smaller one's ``least_meetings`` in common.
+    """
+    sizes = np.array([len(p) for p in packed])
+    first = sizes - least_overlap(sizes, percent) + least_meetings(sizes, percent)
+    hashes, owner = np.concatenate(packed), np.repeat(np.arange(len(packed)), sizes)
+    rare = ~_is_common(hashes, common)
+    hashes, owner = hashes[rare], owner[rare]
+    counts = np.bincount(owner, minlength=len(packed))
+    chosen = np.arange(len(owner)) - (np.cumsum(counts) - counts)[owner] < first[owner]
+    hashes, owner = hashes[chosen], owner[chosen]
+    bucket = (hashes.astype(np.uint32).astype(np.uint64) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+    for at, entries, _, _ in _by_place(bucket, owner):
+        yield at, keys[owner[entries]].tobytes(), (hashes[entries] >> np.uint64(32)).astype(np.uint32).tobytes()
+    if len(open_sets := keys[counts < first]):
+        yield int(open_sets[0] % buckets), open_sets.tobytes(), b""
+
+
+def _meetings(rows: pd.DataFrame) -> pd.DataFrame:
+    """Of one bucket, how many first shingles each set shares with another set.
+
+    Only the other half of each hash is compared: a chance match lets a set stay that the next step drops.
+    """
+    undecided = rows["shingles"].str.len() == 0
+    stay = np.frombuffer(b"".join(rows["sets"][undecided]), np.int64)
+    sets = np.frombuffer(b"".join(rows["sets"][~undecided]), np.int64)
+    hashes = np.frombuffer(b"".join(rows["shingles"]), np.uint32)
+    order = np.lexsort((sets, hashes))
+    sets, hashes = sets[order], hashes[order]
+    new = np.ones(len(sets), bool)  # a set may come from several packs
+    new[1:] = (sets[1:] != sets[:-1]) | (hashes[1:] != hashes[:-1])
+    sets, hashes = sets[new], hashes[new]
+    _, which, times = np.unique(hashes, return_inverse=True, return_counts=True)
+    keys, shared = np.unique(sets[times[which] > 1], return_counts=True)
+    return pd.DataFrame({"set_key": np.r_[keys, stay], "shared": np.r_[shared, np.full(len(stay), 1 << 40)]})
+
+
+def sets_with_partners(texts: DataFrame, sets: DataFrame, common: Broadcast, shingles_in_all: int, percent: int) -> DataFrame:
+    """The rows of ``sets`` (set_key, first, n) that can have a similar set, and a few more."""
+    buckets = max(partitions_for(texts), shingles_in_all // (2 * BUCKET_SHINGLES) + 1)
+
+    def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for keys, packed in _distinct_sets(t for b in batches for t in b["text"]):
+            yield pd.DataFrame(_first_shingles(np.array(keys, np.int64), packed, common.value, percent, buckets), columns=["at", "sets", "shingles"])
+
+    met = (texts.select("text").mapInPandas(deal, "at int, sets binary, shingles binary").groupBy("at")
+           .applyInPandas(_meetings, "set_key long, shared long").groupBy("set_key").agg(F.sum("shared").alias("shared")))
+    smallest = F.ceil(F.col("n") * percent / 100)  # size of the smallest similar set
+    return sets.join(met, "set_key").where(F.col("shared") > F.floor(F.ceil(smallest * percent / 100) / 8)).select("set_key", "first", "n")
+
+
+def key_filter(keys: DataFrame, count: int) -> np.ndarray:
+    """A Bloom filter of the column ``set_key``, as 64-bit words: at most ``FILTER_BITS``, of which each key sets two."""
+    bits = min(FILTER_BITS, 1 << max(16, (16 * count).bit_length()))
+    places = F.array(F.col("set_key").bitwiseAND(bits - 1), F.shiftrightunsigned("set_key", 32).bitwiseAND(bits - 1))
+    words = (keys.select(F.explode(places).alias("place")).groupBy(F.expr("place div 64").alias("word"))
+             .agg(F.expr("bit_or(shiftleft(1L, int(place % 64)))").alias("bits")).toArrow())
+    found = np.zeros(bits // 64, np.int64)
+    found[words["word"].to_numpy()] = words["bits"].to_numpy()
+    return found
+
+
+def in_filter(words: np.ndarray, key: int) -> bool:
+    places = (key & (64 * len(words) - 1), (key >> 32) & (64 * len(words) - 1))
+    return all(int(words[p >> 6]) >> (p & 63) & 1 for p in places)
+
+
 PACK = "at int, home int, sets binary, sizes binary, counts binary, shingles binary, ranks binary"
 COLUMNS = [c.split()[0] for c in PACK.split(", ")]
 
@@ -165,9 +252,7 @@ def _deal(keys: np.ndarray, packed: list[np.ndarray], common: np.ndarray, bucket
     """Rare shingles go to the bucket of their hash range, common ones and sizes to the set's home."""
     sizes = np.array([len(p) for p in packed])
     hashes, owner = np.concatenate(packed), np.repeat(np.arange(len(packed)), sizes)
-    known = np.zeros(len(hashes), bool)
-    if len(common):
-        known = common[np.minimum(np.searchsorted(common, hashes), len(common) - 1)] == hashes
+    known = _is_common(hashes, common)
     rare, rare_owner = hashes[~known], owner[~known]
     bucket = ((rare >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
     for at, entries, owners, counts in _by_place(bucket, rare_owner):
@@ -306,13 +391,28 @@ def _link_unit(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
     return pd.DataFrame(found, columns=["a", "b"]).astype("int64")
 
 
-def similar_sets(texts: DataFrame, sets: int, total_shingles: int, percent: int) -> DataFrame:
-    """Links ``a``, ``b`` between set keys that connect all similar sets of the frame's texts."""
-    common = texts.sparkSession.sparkContext.broadcast(frequent_shingles(texts, sets))
-    buckets = max(partitions_for(texts), total_shingles // BUCKET_SHINGLES + 1)
+def similar_sets(texts: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links ``a``, ``b`` between set keys that connect all similar sets of the texts (doc_id, text).
+
+    ``sets`` has each different set's key, smallest doc_id (``first``) and size ``n``.
+    """
+    def totals(some: DataFrame) -> Row:
+        return some.agg(F.count(F.lit(1)).alias("sets"), F.coalesce(F.sum("n"), F.lit(0)).alias("shingles")).first()
+
+    spark, every = texts.sparkSession, totals(sets)
+    common = spark.sparkContext.broadcast(frequent_shingles(texts.select("text"), every["sets"]))
+    partnered = materialise(sets_with_partners(texts, sets, common, every["shingles"], percent), "partnered_sets")
+    left = totals(partnered)
+    buckets = max(partitions_for(texts), left["shingles"] // BUCKET_SHINGLES + 1)
+    if left["sets"] <= FILTER_KEYS:
+        words = spark.sparkContext.broadcast(key_filter(partnered, left["sets"]))
+        wanted = lambda key: in_filter(words.value, key)
+    else:  # too many for a filter: shuffle the texts instead
+        texts = texts.join(partnered.select(F.col("first").alias("_first")), F.col("doc_id").eqNullSafe(F.col("_first")), "left_semi")
+        wanted = lambda key: True
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for keys, packed in _distinct_sets(t for b in batches for t in b["text"]):
+        for keys, packed in _distinct_sets((t for b in batches for t in b["text"]), wanted):
             yield pd.DataFrame(_deal(np.array(keys, np.int64), packed, common.value, buckets), columns=COLUMNS)
 
     def share(rows: pd.DataFrame) -> pd.DataFrame:
@@ -322,12 +422,14 @@ def similar_sets(texts: DataFrame, sets: int, total_shingles: int, percent: int)
     def choose(rows: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame(_candidates(rows, percent), columns=["set_key", "n", "shared", "keys"])
 
-    candidates = materialise(texts.mapInPandas(deal, PACK).groupBy("at").applyInPandas(share, PACK)
+    candidates = materialise(texts.select("text").mapInPandas(deal, PACK).groupBy("at").applyInPandas(share, PACK)
                              .groupBy("home").applyInPandas(choose, CANDIDATE), "similar_candidates")
     uses = candidates.select("set_key", F.explode("keys").alias("key"))
     least = uses.groupBy("key").agg(F.min("set_key").alias("b"), F.count(F.lit(1)).alias("n")).where("n > 1")
     families = components(uses.join(least.select("key", "b"), "key").select(F.col("set_key").alias("a"), "b"))
-    tiles = families.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / TILE_SETS).cast("int").alias("tiles"))
+    members = candidates.select("set_key", "n", F.length("shared").alias("bytes")).join(families, F.col("set_key") == F.col("node"))
+    tiles = members.groupBy("component").agg(
+        F.ceil(F.greatest(F.count(F.lit(1)) / TILE_SETS, F.sum("bytes") / (8 * TILE_SHINGLES))).cast("int").alias("tiles"))
     placed = (candidates.select("set_key", "n", "shared").join(families, F.col("set_key") == F.col("node")).join(tiles, "component")
               .withColumn("tile", F.pmod(F.xxhash64("set_key"), F.col("tiles")).cast("int")))
     pairs = F.transform(F.sequence(F.lit(0), F.col("tiles") - 1), lambda k: F.struct(F.least("tile", k).alias("i"), F.greatest("tile", k).alias("j")))
@@ -347,8 +449,7 @@ def similar_documents(docs: DataFrame, percent: int = 75) -> DataFrame:
     texts = python_ready(docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text")))
     members = materialise(texts.mapInPandas(_sets, "doc_id long, n_shingles long, set_key long"), "shingle_sets")
     sets = members.where("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("first"), F.max("n_shingles").alias("n"))
-    totals = sets.agg(F.count(F.lit(1)).alias("sets"), F.coalesce(F.sum("n"), F.lit(0)).alias("shingles")).first()
-    groups = components(similar_sets(texts.select("text"), totals["sets"], totals["shingles"], percent))
+    groups = components(similar_sets(texts, sets, percent))
     labelled = sets.join(groups, F.col("set_key") == F.col("node"), "left").select(
         "set_key", "first", F.coalesce("component", "set_key").alias("component"))
     smallest = labelled.groupBy("component").agg(F.min("first").alias("component_id"))

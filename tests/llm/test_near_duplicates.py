@@ -2,6 +2,10 @@
 
 import random
 
+import numpy as np
+import pandas as pd
+import pytest
+
 from persona_spark.llm import line_dedup, shingle_join
 from persona_spark.llm.components import components
 
@@ -32,7 +36,9 @@ def brute_shingles(text):
     return {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
 
 
-def test_similar_documents_equal_all_pairs(documents):
+@pytest.mark.parametrize("filter_keys", [1_000, 0])
+def test_similar_documents_equal_all_pairs(documents, monkeypatch, filter_keys):
+    monkeypatch.setattr(shingle_join, "FILTER_KEYS", filter_keys)
     pick = random.Random(5)
     base = [[pick.choice("alpha beta gamma delta eps zeta eta".split()) + str(pick.randrange(30)) for _ in range(40)] for _ in range(6)]
     texts = [None, "", " \t\n", "One two", "one TWO", "one two three"]
@@ -51,9 +57,26 @@ def test_similar_documents_equal_all_pairs(documents):
     assert {r["doc_id"] for r in kept.collect()} == set(want.values())
 
 
-def test_tiles_of_a_large_family_find_the_same_links(documents, monkeypatch):
+def test_similar_sets_always_share_enough_first_shingles():
+    pick = np.random.default_rng(1)
+    common = np.arange(0, 4_000, 9, dtype=np.uint64) << np.uint64(50)
+    for percent in (50, 75, 90):
+        for n in range(1, 120):
+            base = np.unique(pick.integers(0, 4_000, n).astype(np.uint64) << np.uint64(50))
+            other = np.unique(np.r_[base[pick.random(len(base)) < 0.9], pick.integers(0, 4_000, n // 12).astype(np.uint64) << np.uint64(50)])
+            overlap = len(np.intersect1d(base, other))
+            if not len(other) or not shingle_join.linked(overlap, len(base), len(other), percent):
+                continue
+            rows = pd.DataFrame(shingle_join._first_shingles(np.array([1, 2]), [base, other], common, percent, 1), columns=["at", "sets", "shingles"])
+            met = shingle_join._meetings(rows).groupby("set_key")["shared"].sum()
+            for key, size in ((1, len(base)), (2, len(other))):
+                assert met[key] >= shingle_join.least_meetings(shingle_join.least_overlap(size, percent), percent)
+
+
+@pytest.mark.parametrize("limit, most", [("TILE_SETS", 8), ("TILE_SHINGLES", 400)])
+def test_tiles_of_a_large_family_find_the_same_links(documents, monkeypatch, limit, most):
     texts = [" ".join(f"w{k}" for k in range(60)) + f" end{i} of{i % 7}" for i in range(40)]
-    monkeypatch.setattr(shingle_join, "TILE_SETS", 8)
+    monkeypatch.setattr(shingle_join, limit, most)
     assert {r["component_id"] for r in shingle_join.similar_documents(documents(texts)).collect()} == {0}
 
 
