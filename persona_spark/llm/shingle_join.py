@@ -176,8 +176,8 @@ def _first_shingles(keys: np.ndarray, packed: list[np.ndarray], common: np.ndarr
         yield int(open_sets[0] % buckets), open_sets.tobytes(), b""
 
 
-def _meetings(rows: pd.DataFrame) -> pd.DataFrame:
-    """Of one bucket, how many first shingles each set shares with another set.
+def _meetings(rows: pd.DataFrame, buckets: int) -> Iterator[tuple]:
+    """Of one bucket, how many first shingles each set shares with another set, sent to these sets' homes.
 
     Only the other half of each hash is compared: a chance match lets a set stay that the next step drops.
     """
@@ -192,7 +192,18 @@ def _meetings(rows: pd.DataFrame) -> pd.DataFrame:
     sets, hashes = sets[new], hashes[new]
     _, which, times = np.unique(hashes, return_inverse=True, return_counts=True)
     keys, shared = np.unique(sets[times[which] > 1], return_counts=True)
-    return pd.DataFrame({"set_key": np.r_[keys, stay], "shared": np.r_[shared, np.full(len(stay), 1 << 40)]})
+    keys, shared = np.r_[keys, stay], np.r_[shared, np.full(len(stay), 1 << 40)]
+    for home, entries, _, _ in _by_place(keys % buckets, keys):
+        yield home, keys[entries].tobytes(), shared[entries].tobytes()
+
+
+def _met_in_all(rows: pd.DataFrame) -> pd.DataFrame:
+    """Of one home, how many first shingles each set shares in all buckets together."""
+    sets, shared = (np.frombuffer(b"".join(rows[c]), np.int64) for c in ("sets", "shared"))
+    keys, which = np.unique(sets, return_inverse=True)
+    total = np.zeros(len(keys), np.int64)
+    np.add.at(total, which, shared)
+    return pd.DataFrame({"set_key": keys, "shared": total})
 
 
 def sets_with_partners(texts: DataFrame, sets: DataFrame, common: Broadcast, shingles_in_all: int, percent: int) -> DataFrame:
@@ -203,8 +214,12 @@ def sets_with_partners(texts: DataFrame, sets: DataFrame, common: Broadcast, shi
         for keys, packed in _distinct_sets(t for b in batches for t in b["text"]):
             yield pd.DataFrame(_first_shingles(np.array(keys, np.int64), packed, common.value, percent, buckets), columns=["at", "sets", "shingles"])
 
-    met = (texts.select("text").mapInPandas(deal, "at int, sets binary, shingles binary").groupBy("at")
-           .applyInPandas(_meetings, "set_key long, shared long").groupBy("set_key").agg(F.sum("shared").alias("shared")))
+    def meet(rows: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame(_meetings(rows, buckets), columns=["home", "sets", "shared"])
+
+    met = (texts.select("text").mapInPandas(deal, "at int, sets binary, shingles binary")
+           .groupBy("at").applyInPandas(meet, "home int, sets binary, shared binary")
+           .groupBy("home").applyInPandas(_met_in_all, "set_key long, shared long"))
     smallest = F.ceil(F.col("n") * percent / 100)  # size of the smallest similar set
     return sets.join(met, "set_key").where(F.col("shared") > F.floor(F.ceil(smallest * percent / 100) / 8)).select("set_key", "first", "n")
 

@@ -68,7 +68,8 @@ def test_similar_sets_always_share_enough_first_shingles():
             if not len(other) or not shingle_join.linked(overlap, len(base), len(other), percent):
                 continue
             rows = pd.DataFrame(shingle_join._first_shingles(np.array([1, 2]), [base, other], common, percent, 1), columns=["at", "sets", "shingles"])
-            met = shingle_join._meetings(rows).groupby("set_key")["shared"].sum()
+            homes = pd.DataFrame(shingle_join._meetings(rows, 3), columns=["home", "sets", "shared"])
+            met = shingle_join._met_in_all(homes).set_index("set_key")["shared"]
             for key, size in ((1, len(base)), (2, len(other))):
                 assert met[key] >= shingle_join.least_meetings(shingle_join.least_overlap(size, percent), percent)
 
