@@ -146,7 +146,8 @@ class LanguageModel:
     def languages_of(self, texts: list[str]) -> list[tuple[str, float]]:
         """Per text the language with the largest mean probability, and that probability."""
         out = [(UNKNOWN, 0.0)] * len(texts)
-        for i, p in self.marginals([WORD.findall(t.lower()) for t in texts]):
+        # Number signs such as ½ count as word characters, so a text may have words but no letter.
+        for i, p in self.marginals([WORD.findall(t.lower()) if any(map(str.isalpha, t)) else [] for t in texts]):
             mean = p.mean(axis=0, dtype=np.float64)
             out[i] = (self.languages[int(mean.argmax())], float(min(1.0, mean.max())))
         return out

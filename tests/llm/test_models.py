@@ -53,12 +53,12 @@ def test_marginals_equal_enumeration():
 def test_languages_of_held_out_and_mixed_texts(spark):
     pick = random.Random(2)
     words = {"de": "der die und nicht ein schöne straße kirche zwischen häuser".split(), "en": "the and with not a fine street church between houses".split()}
-    rows = [(i, prose(pick, words[k]), k) for i, k in enumerate(["de", "en"] * 60)] + [(200, None, "en"), (201, "12 !", "de"), (202, "", None)]
+    rows = [(i, prose(pick, words[k]), k) for i, k in enumerate(["de", "en"] * 60)] + [(200, None, "en"), (201, "12 !", "de"), (202, "", None), (203, "½ ²", "en")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     model = language.fit_languages(docs)
     got = {r["doc_id"]: (r["lang_pred"], r["score"]) for r in language.identify_languages(docs, model).collect()}
     assert all(got[i][0] == k and got[i][1] > 0.8 for i, _, k in rows[:120])
-    assert got[200] == got[201] == got[202] == ("und", 0.0)
+    assert got[200] == got[201] == got[202] == got[203] == ("und", 0.0)
     assert [k for _, k in model.label_words("the fine street und die schöne kirche")] == ["en"] * 3 + ["de"] * 4
     assert language.keep_identified(docs, model).count() == 120
     assert language.fit_languages(docs.where("lang is null")) is None
