@@ -44,6 +44,12 @@ def fact(spark: SparkSession, base_dir: str, years: tuple[int, int] | None = Non
     return wh.fct_transactions(unified(spark, base_dir, years), dim_customers(spark, base_dir))
 
 
+def keyed_fact(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The same fact, with customer keys made from the customers' ids alone, without their dimension's totals."""
+    ids = raw_customer(spark, base_dir).select(F.col("customer_id").cast("bigint").alias("customer_id")).distinct()
+    return wh.fct_transactions(unified(spark, base_dir), ids.withColumn("customer_key", wh.customer_key()))
+
+
 def metrics(spark: SparkSession, base_dir: str, grain: str = "all",
             years: tuple[int, int] | None = None, last_activity: bool = False) -> DataFrame:
     return wh.customer_material_metrics(unified(spark, base_dir, years), grain, last_activity)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..plans import features as feat
 from ..plans import warehouse as wh
+from ..session import new_version
 from . import inputs
 
 
@@ -85,6 +86,13 @@ def scale_inverse(spark: SparkSession, base_dir: str) -> DataFrame:
     return scaler.inverse(scaler.transform(business))
 
 
+def summary_import(wide: DataFrame, target: str) -> DataFrame:
+    """Take over a wide customer summary: its cells as rows, and the customer features as a new version below ``target``."""
+    metrics = wh.summary_to_metrics(wide)
+    feat.customer_features(metrics).write.parquet(new_version(target))
+    return metrics
+
+
 # --------------------------------------------------------------------------- reference SQL (DuckDB)
 
 _TRIM = r"regexp_replace({0}, '^\s+|\s+$', '', 'g')"

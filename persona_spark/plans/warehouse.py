@@ -8,6 +8,8 @@ Rules that are ours (the original model SQL is not available) are stated in each
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -317,3 +319,34 @@ def customer_summary(metrics: DataFrame, material_ids: list[int] | None = None)
                        *[f"mat_{m}_{c}" for m in material_ids
                          for c in ("total_sold_quantity", "total_sold_transactions", "foc_ratio")],
                        "total_transactions")
+
+
+SUMMARY_CELLS = {"total_sold_quantity": "bigint", "total_sold_transactions": "bigint", "foc_ratio": "double"}
+
+
+def summary_to_metrics(wide: DataFrame) -> DataFrame:
+    """A wide customer summary as one row per customer and material, the reverse of :func:`customer_summary`.
+
+    Materials are taken from the column names ``mat_<id>_<metric>``; other columns are ignored. A missing
+    column or null counts as 0, and materials of which a customer has only zeros give no row. So
+    the free-goods ratio is 0 where the metrics have null.
+    """
+    materials: dict[int, dict[str, str]] = {}
+    for column in wide.columns:
+        found = re.fullmatch(rf"mat_([0-9]+)_({'|'.join(SUMMARY_CELLS)})", column)
+        if found:
+            cells = materials.setdefault(int(found[1]), {})
+            if found[2] in cells:
+                raise ValueError(f"{cells[found[2]]} and {column} are the same cell")
+            cells[found[2]] = column
+
+    def cell(columns: dict[str, str], metric: str) -> F.Column:
+        zero = F.lit(0).cast(SUMMARY_CELLS[metric])
+        return (F.coalesce(F.col(columns[metric]).cast(SUMMARY_CELLS[metric]), zero) if metric in columns else zero).alias(metric)
+
+    rows = [F.struct(F.lit(m).cast("bigint").alias("material_id"), *[cell(columns, c) for c in SUMMARY_CELLS])
+            for m, columns in sorted(materials.items())]
+    if not rows:
+        return wide.sparkSession.createDataFrame([], "customer_id bigint, material_id bigint, " + ", ".join(f"{c} {t}" for c, t in SUMMARY_CELLS.items()))
+    return (wide.select(F.col("customer_id").cast("bigint").alias("customer_id"), F.inline(F.array(*rows)))
+            .where(" OR ".join(f"{c} != 0" for c in SUMMARY_CELLS)))
