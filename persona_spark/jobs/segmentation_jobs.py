@@ -267,6 +267,14 @@ def business_kpi_report(spark: SparkSession, base_dir: str, k: int = DEFAULT_K)
     return pz.business_kpis(inputs.unified(spark, base_dir), monthly_personas(spark, base_dir, model))
 
 
+def sales_team_dashboard(spark: SparkSession, base_dir: str, month: int | None = None, k: int = DEFAULT_K) -> DataFrame:
+    """Persona, last purchase, sales trend and free goods of every customer, by default as of the latest month."""
+    fact = inputs.keyed_fact(spark, base_dir)
+    month = month or fact.agg(F.max("period_key")).first()[0] or 0  # 0: no transactions at all
+    model, _ = frozen_model(spark, base_dir, k)
+    return pz.sales_dashboard(inputs.dim_customers(spark, base_dir), fact, monthly_personas(spark, base_dir, model), month)
+
+
 def persona_transition_counts(changes: DataFrame) -> DataFrame:
     """Customers per (month, old persona, new persona) from the status changes."""
     return changes.groupBy("period_key", "old_persona", "new_persona").agg(

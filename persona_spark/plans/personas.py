@@ -8,11 +8,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..functions.exprs import ratio
 from ..operators import clustering as km
 from .features import Scaler, SCALER_SCHEMA
+from .warehouse import FOC, SALES
 
 KEY = "customer_id"
 PERSONAS = ("Champions", "Loyalists", "Potentials")
@@ -258,3 +260,31 @@ def business_kpis(transactions: DataFrame, history: DataFrame) -> DataFrame:
             .select("period_key", number("active").alias("active_customers"), number("retained").alias("retained_customers"),
                     (number("retained") / F.col("former")).alias("retention_rate"), number("quantity").alias("sold_quantity"),
                     (F.col("quantity") / F.col("active")).alias("quantity_per_customer"), "champion_share"))
+
+
+def sales_dashboard(customers: DataFrame, transactions: DataFrame, history: DataFrame, month: int) -> DataFrame:
+    """Per customer as of ``month`` (yyyymm): persona, last purchase, sales of two years and free goods.
+
+    The recent year is the 12 months ending with ``month``, the prior one the 12 before; later transactions are
+    ignored. ``sales_change`` is null unless prior sales are positive, ``recent_foc_ratio`` when the recent quantities add up to 0.
+    Transactions are added up before the join, so customers without any keep their row.
+    """
+    number = lambda period: F.floor(period / 100) * 12 + period % 100  # months, counted through
+    ago = number(F.lit(month)) - number(F.col("period_key"))
+    sold, free = F.col("transaction_type") == SALES, F.col("transaction_type") == FOC
+
+    def total(rows: Column, name: str) -> Column:
+        return F.coalesce(F.sum(F.when(rows, F.col("quantity"))), F.lit(0)).cast("bigint").alias(name)
+
+    sums = transactions.where(F.col("period_key") <= month).groupBy("customer_id").agg(
+        F.max(F.when(sold, F.col("period_key"))).cast("int").alias("last_sale_period"),
+        total(sold & (ago < 12), "recent_sold_quantity"), total(sold & ago.between(12, 23), "prior_sold_quantity"),
+        total(free & (ago < 12), "recent_foc_quantity"))
+    recent, prior, foc = (F.coalesce(c, F.lit(0).cast("bigint")) for c in ("recent_sold_quantity", "prior_sold_quantity", "recent_foc_quantity"))
+    now = history.where(F.col("period_key") == month).select("customer_id", "persona")
+    return customers.join(sums, "customer_id", "left").join(now, "customer_id", "left").select(
+        "customer_id", "full_name", "country_std", F.coalesce("persona", F.lit(NOT_ACTIVE)).alias("persona"), "last_sale_period",
+        (number(F.lit(month)) - number(F.col("last_sale_period"))).cast("int").alias("months_since_last_sale"),
+        recent.alias("recent_sold_quantity"), prior.alias("prior_sold_quantity"),
+        F.when(prior > 0, ratio(recent - prior, prior)).alias("sales_change"),
+        foc.alias("recent_foc_quantity"), ratio(foc, recent + foc).alias("recent_foc_ratio"))

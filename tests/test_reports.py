@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from persona_spark.operators.metrics import incident_report
-from persona_spark.plans.personas import business_kpis
+from persona_spark.plans.personas import business_kpis, sales_dashboard
 
 T0 = dt.datetime(2026, 3, 1)
 
@@ -35,3 +35,14 @@ def test_business_kpis(spark):
     history = spark.createDataFrame([(1, 202401, "Champions"), (2, 202401, "Loyalists")], "customer_id bigint, period_key int, persona string")
     assert [tuple(r) for r in business_kpis(lines, history).orderBy("period_key").collect()] == [
         (202401, 2, 0, None, 15, 7.5, 0.5), (202402, 1, 1, 0.5, 3, 3.0, None), (202403, 0, 0, 0.0, 0, None, None), (202404, 1, 0, None, 4, 4.0, None)]
+
+
+def test_sales_dashboard(spark):
+    customers = spark.createDataFrame([(1, "A B", "DE"), (2, "C D", None), (3, "E F", "FR"), (4, "G H", "FR")], "customer_id long, full_name string, country_std string")
+    rows = [(1, 202402, "sales", 10), (1, 202303, "sales", 5), (1, 202302, "sales", 4), (1, 202203, "sales", 4), (1, 202202, "sales", 90), (1, 202403, "sales", 70),
+            (1, 202401, "foc", 5), (1, 202302, "foc", 50), (2, 202402, "foc", 3), (3, 202312, "sales", -2), (3, 202401, "foc", 2), (9, 202402, "sales", 1)]
+    fact = spark.createDataFrame(rows, "customer_id long, period_key int, transaction_type string, quantity long")
+    history = spark.createDataFrame([(1, 202402, "Champions"), (1, 202403, "Loyalists"), (3, 202401, "Loyalists")], "customer_id long, period_key int, persona string")
+    got = {r[0]: tuple(r)[3:] for r in sales_dashboard(customers, fact, history, 202402).collect()}
+    assert got == {1: ("Champions", 202402, 0, 15, 8, 7 / 8, 5, 0.25), 2: ("Not Active", None, None, 0, 0, None, 3, 1.0),
+                   3: ("Not Active", 202312, 2, -2, 0, None, 2, None), 4: ("Not Active", None, None, 0, 0, None, 0, None)}
