@@ -79,7 +79,10 @@ def test_quality_report_covers_unreadable_tables(spark, sf0001):
     report = {r["table_name"]: r for r in build_jobs.quality_report(spark, base).collect()}
     assert [report[t]["status"] for t in ("raw_customer", "raw_sales_quantity", "raw_free_of_charge_quantity")] == ["OK", "OK", "ERROR"]
     assert report["raw_free_of_charge_quantity"]["row_count"] == 0 and report["raw_free_of_charge_quantity"]["error"]
-    assert {r["table_name"] for r in build_jobs.raw_validation_suite(spark, base).collect()} == {"raw_customer", "raw_sales_quantity"}
+    checks = build_jobs.raw_validation_suite(spark, base).collect()
+    assert {r["table_name"] for r in checks} == set(build_jobs.RAW_TABLES)
+    unreadable = [r for r in checks if r["table_name"] == "raw_free_of_charge_quantity"]
+    assert len(unreadable) == 6 and not any(r["success"] for r in unreadable)
 
 
 def test_refresh_resumes_from_another_warehouse_object(spark, sf0001):
@@ -136,3 +139,18 @@ def test_summary_over_all_time_has_the_last_activity(spark, sf0001):
     summary = warehouse_jobs.customer_summary(spark, sf0001).select("customer_id", "transaction_date")
     lines = inputs.unified(spark, sf0001).where("is_valid AND material_id IS NOT NULL")
     assert formats.same_bag(summary, lines.groupBy("customer_id").agg(F.max("transaction_date").alias("transaction_date")))
+
+
+def test_every_raw_expectation_is_counted(spark):
+    """Rows made up to break each expectation a known number of times."""
+    customers = spark.createDataFrame([(1, "A", None, "a@b.de"), (1, "B", "C", "a@b.de"), (None, "D", "E", " x@y.de"), (3, "F", "G", None)],
+                                      "customer_id long, first_name string, last_name string, email string")
+    sales = spark.createDataFrame([(1, 2019, 0, "M"), (None, 2024, 13, None), (2, None, 12, "M"), (2, 2025, None, "M")],
+                                  "customer_id long, year int, month int, material_code string")
+    results = q.raw_validation_suite({"raw_customer": customers, "raw_sales_quantity": sales.drop("material_code")}).collect()
+    assert all(r["success"] == (r["observed"] == 0) for r in results)
+    assert {(r["table_name"][4:9], r["check_name"], r["column_name"]): r["observed"] for r in results if not r["success"]} == {
+        ("custo", "not_null", "customer_id"): 1, ("custo", "not_null", "last_name"): 1, ("custo", "unique", "customer_id"): 1,
+        ("custo", "unique", "email"): 1, ("custo", "regex", "email"): 1, ("sales", "not_null", "customer_id"): 1, ("sales", "not_null", "year"): 1,
+        ("sales", "not_null", "month"): 1, ("sales", "not_null", "material_code"): None, ("sales", "between", "month"): 2, ("sales", "between", "year"): 2}
+    assert len(results) == 10 + 6
