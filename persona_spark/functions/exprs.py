@@ -78,14 +78,6 @@ def sql_type_name(dt: T.DataType) -> str:
     return dt.simpleString()
 
 
-def numeric_type(dt: T.DataType) -> bool:
-    return isinstance(dt, T.NumericType)
-
-
-def integral_type(dt: T.DataType) -> bool:
-    return isinstance(dt, T.IntegralType)
-
-
 def matches_whole(value: Column, pattern: str) -> Column:
     """Whether the whole value matches; ``$`` alone would let a final line break pass."""
     return value.rlike(rf"\A(?:{pattern})\z")

@@ -21,7 +21,6 @@ from ..session import checkpoint_root
 from . import ordered
 
 SEVERITY_ORDER = {"low": 1, "medium": 2, "high": 3, "critical": 4}
-CONDITIONS = (">", "<", ">=", "<=", "==", "!=")
 
 
 def unique_points(points: DataFrame) -> DataFrame:
