@@ -25,7 +25,8 @@ def packed_whole_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 def personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
     """Personal data of every document: counts and digest of standard formats, and all spans."""
     found = personal_data_search.find_personal_data(read_table(spark, base_dir, "documents"))
-    of_kind = [F.size(F.filter("format_spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}")
+    kinds = F.transform("format_spans", lambda s: s["kind"])
+    of_kind = [F.size(F.filter(kinds, lambda kind: kind == k)).cast("long").alias(f"n_{name}")
                for k, name in enumerate(personal_data_search.KINDS)]
     text = personal_data_search.spans_text
     return found.select("doc_id", *of_kind, F.sha2(text(F.col("format_spans")), 256).alias("base_sha256"),

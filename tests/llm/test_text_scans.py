@@ -5,7 +5,7 @@ import os
 import random
 import re
 
-from persona_spark.llm import decontamination, imatch, longest_match, personal_data
+from persona_spark.llm import decontamination, imatch, jobs, longest_match, personal_data
 
 PATTERNS = {0: r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", 1: r"[0-9]+(?:\.[0-9]+){3}",
             2: r"[0-9](?:[ -]?[0-9])+", 3: r"\+[0-9][ ().0-9-]+[0-9]"}
@@ -30,6 +30,16 @@ def test_format_spans_equal_plain_patterns():
     assert personal_data.format_spans("1" * 100_000 + "a" * 100_000 + "@") == []
 
 
+def test_every_kind_of_personal_data_has_its_own_count(spark, documents, tmp_path):
+    # Made-up addresses and numbers.
+    texts = ["ann@example.org, bob@example.org or cem@example.org", "10.0.0.1 and 10.0.0.2", "4111 1111 1111 1111", "+1 (200) 555-0100",
+             "4111 1111 1111 1111 of ann@example.org at 10.0.0.1", None]
+    documents(texts).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = jobs.personal_data(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert [(r["n_email"], r["n_ip"], r["n_card"], r["n_phone"]) for r in rows] == [
+        (3, 0, 0, 0), (0, 2, 0, 0), (0, 0, 1, 0), (0, 0, 0, 1), (1, 1, 1, 0), (0, 0, 0, 0)]
+
+
 def test_contexts_reveal_identifiers_without_a_standard_format(documents):
     # Made-up phone numbers; the last one lacks the country code that the format asks for.
     texts = [f"Reach me by phone at +1 ({200 + i}) 555-01{i:02d} today" for i in range(12)]
