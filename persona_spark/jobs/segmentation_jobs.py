@@ -370,12 +370,13 @@ def executive_summary(spark: SparkSession, base_dir: str, k: int = DEFAULT_K) ->
     """Overview, model quality and one finding and recommendation per persona, as text rows."""
     from ..operators.profiling import dataset_overview
     ov = dataset_overview(inputs.fact(spark, base_dir)).first()
-    prep, fit, lf = _labelled_features(spark, base_dir, k)
-    lab = prep.labelled(fit.centres).checkpoint()
+    prep, fit, lab = _fixed(spark, base_dir, k)
+    lab = lab.checkpoint()
     n, s = km.silhouette(lab)
     grade = km.quality_grade(s)
-    fp = _features_with_persona(spark, base_dir, k)
-    shares = pz.persona_sales_share(fp).collect()
+    lf = prep.features.join(lab.select(KEY, "cluster"), KEY).checkpoint()
+    mapping = pz.persona_map_of(pz.persona_assign(pz.cluster_means(lf)))
+    shares = pz.persona_sales_share(pz.apply_persona_map(lf, mapping)).collect()
     rows = [("overview", None, f"{ov['row_count']} transactions, {ov['customer_count']} customers, "
                                f"{ov['material_count']} materials, {ov['first_date']} to {ov['last_date']}"),
             ("model", None, f"k={k}, silhouette={s if s is None else round(s, 3)} ({grade}), "

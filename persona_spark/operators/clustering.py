@@ -331,70 +331,122 @@ def calinski_harabasz(labelled: DataFrame, dim: int) -> float | None:
     return _ch_index(stats, inertia(labelled, dim), dim)
 
 
-def _block_distance_sums(batches):
-    """Per block pair: for each left point and each labelling, the sum of distances to the right
-    block's members of each cluster, and their count.
+TILE_POINTS = 32_768  # most points of a tile on average
+LEAST_TILES = 24  # so that smaller inputs also give every core some pairs
+PART_POINTS = 1_024
+TILE = "tile int, keys binary, labels binary, x binary"
+PARTIAL = "tile int, part int, other int, keys binary, labels binary, sums binary"
 
-    One distance matrix per pair serves every labelling, so several clusterings of the same
-    points (a sweep over k) cost one quadratic pass.
+
+def _pack_tile(points: pd.DataFrame) -> pd.DataFrame:
+    """All points of one tile in one row."""
+    points = points.sort_values("k")
+    return pd.DataFrame([(int(points["tile"].iloc[0]), points["k"].to_numpy(np.int64).tobytes(),
+                          np.stack(points["c"].to_numpy()).astype(np.int32).tobytes(), _stack(points).tobytes())],
+                        columns=["tile", "keys", "labels", "x"])
+
+
+def distance_sums(x: np.ndarray, y: np.ndarray, x_in: np.ndarray, y_in: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each point's summed distances to the other side's members of each cluster, for both sides.
+
+    ``x_in`` and ``y_in`` hold 1 where a point (row) is in a cluster (column). Distances are made
+    in pieces that fit a core's cache, and each serves both sides.
     """
-    for pdf in batches:
+    x_sums, y_sums = np.zeros((len(x), y_in.shape[1])), np.zeros((len(y), x_in.shape[1]))
+    xt, yt = np.ascontiguousarray(x.T), np.ascontiguousarray(y.T)
+    height, width = 32, 1024
+    space = np.empty((2, height, width))
+    for i in range(0, len(x), height):
+        for j in range(0, len(y), width):
+            rows, columns = slice(i, i + height), slice(j, j + width)
+            total, diff = space[:, :len(x[rows]), :len(y[columns])]
+            total[:] = 0.0
+            for a, b in zip(xt, yt):
+                np.subtract(a[rows, None], b[None, columns], out=diff)
+                np.multiply(diff, diff, out=diff)
+                np.add(total, diff, out=total)
+            np.sqrt(total, out=total)
+            x_sums[rows] += total @ y_in[columns]
+            y_sums[columns] += total.T @ x_in[rows]
+    return x_sums, y_sums
+
+
+def _pair_sums(clusters: list[tuple[int, int]]):
+    """Kernel for two tiles (or one with itself): the distance sums of their points, in parts of bounded size."""
+    def run(tiles: pd.DataFrame) -> pd.DataFrame:
+        sides = []
+        for t in tiles.sort_values("tile").itertuples():
+            keys = np.frombuffer(t.keys, np.int64)
+            labels = np.frombuffer(t.labels, np.int32).reshape(len(keys), -1)
+            member = np.stack([labels[:, j] == c for j, c in clusters], axis=1).astype(np.float64)
+            sides.append((t.tile, keys, labels, np.frombuffer(t.x, np.float64).reshape(len(keys), -1), member))
+        first, last = sides[0], sides[-1]
+        found = distance_sums(first[3], last[3], first[4], last[4])
+        out = []
+        for (tile, keys, labels, _, _), other, sums in zip(sides, (last[0], first[0]), found):
+            for at in range(0, len(keys), PART_POINTS):
+                part = slice(at, at + PART_POINTS)
+                own = (keys[part].tobytes(), labels[part].tobytes()) if tile == other else (None, None)
+                out.append((tile, at // PART_POINTS, other, *own, sums[part].tobytes()))
+        return pd.DataFrame(out, columns=["tile", "part", "other", "keys", "labels", "sums"])
+    return run
+
+
+def _point_silhouettes(clusters: list[tuple[int, int]], sizes: list[int]):
+    """Kernel for one part of a tile: adds up its points' sums over all tiles and scores every labelling."""
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("other")
+        own = rows[rows["other"] == rows["tile"]].iloc[0]
+        keys = np.frombuffer(own["keys"], np.int64)
+        labels = np.frombuffer(own["labels"], np.int32).reshape(len(keys), -1)
+        sums = np.zeros((len(keys), len(clusters)))
+        for s in rows["sums"]:
+            sums += np.frombuffer(s, np.float64).reshape(sums.shape)
         out = []
-        for lm, rm in zip(pdf["lm"], pdf["rm"]):
-            lk = np.array([m["k"] for m in lm], dtype=np.int64)
-            lc = np.array([m["c"] for m in lm], dtype=np.int64).reshape(len(lm), -1)
-            lx = np.array([m["x"] for m in lm], dtype=np.float64)
-            rc = np.array([m["c"] for m in rm], dtype=np.int64).reshape(len(rm), -1)
-            rx = np.array([m["x"] for m in rm], dtype=np.float64)
-            dist = np.sqrt(_squared_distances(lx, rx))
-            for j in range(lc.shape[1]):
-                for c in np.unique(rc[:, j]):
-                    mask = rc[:, j] == c
-                    s = dist[:, mask].sum(axis=1)
-                    out.append(pd.DataFrame({"j": j, "k": lk, "cluster": lc[:, j], "c2": int(c), "s": s,
-                                             "c": int(mask.sum())}))
-        if out:
-            yield pd.concat(out, ignore_index=True)
-
-
-def silhouette_frames(labelled: DataFrame, label_cols: list[str], key: str = KEY, block_size: int = 1024) -> DataFrame:
+        for j in range(labels.shape[1]):
+            columns = [i for i, c in enumerate(clusters) if c[0] == j]
+            n = np.array([sizes[i] for i in columns], dtype=np.float64)
+            mine = labels[:, j, None] == np.array([clusters[i][1] for i in columns])
+            a = sums[:, columns][mine] / np.maximum(n[mine.argmax(axis=1)] - 1, 1)
+            b = np.where(mine, np.inf, sums[:, columns] / n).min(axis=1)
+            most = np.maximum(a, b)
+            scored = (n[mine.argmax(axis=1)] > 1) & np.isfinite(b) & (most > 0)
+            s = np.where(scored, (np.where(scored, b, 0.0) - a) / np.where(scored, most, 1.0), 0.0)
+            out.append(pd.DataFrame({"j": j, "k": keys, "cluster": labels[:, j], "s": s}))
+        return pd.concat(out, ignore_index=True)
+    return run
+
+
+def silhouette_frames(labelled: DataFrame, label_cols: list[str], key: str = KEY, tile_points: int = TILE_POINTS) -> DataFrame:
     """Per-point silhouette for each labelling of the same points, exactly, Euclidean.
 
-    The distance sums are computed block by block: points are hashed into blocks of about
-    ``block_size`` and every point meets every block once, summing its distances to that
-    block's members per cluster inside one vectorised kernel. The work is quadratic, as the
-    definition is, but no pair is ever a row: a point produces one row per block, labelling
-    and cluster. Returns (j, key, cluster, s) with j the position in ``label_cols``.
+    Points are hashed into tiles of about ``tile_points`` or fewer, and every two tiles meet once, in a
+    group of their own that holds nothing else. The work is quadratic, as the definition is, but
+    no pair of points is ever a row, and a task's memory doesn't depend on the number of points: what leaves
+    it is one sum per point and cluster. Returns (j, key, cluster, s) with j the position in ``label_cols``.
     """
-    n = labelled.count()
-    n_blocks = max(1, math.ceil(n / block_size))
     ship_package(labelled.sparkSession)
     labels = F.array(*[F.col(c).cast("int") for c in label_cols])
-    members = F.collect_list(F.struct(F.col(key).alias("k"), labels.alias("c"), F.col("x").alias("x")))
-    blocks = (labelled.withColumn("block", F.pmod(F.xxhash64(F.col(key)), F.lit(n_blocks)))
-              .groupBy("block").agg(members.alias("m")))
-    # Every block meets every block once: B^2 rows, each with two bounded member lists.
-    left = blocks.select(F.col("block").alias("lb"), F.col("m").alias("lm"),
-                         F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)).cast("array<bigint>")).alias("rb"))
-    right = blocks.select(F.col("block").alias("rb"), F.col("m").alias("rm"))
-    pairs = left.join(right, "rb").select("lm", "rm")
-    sums = pairs.mapInPandas(_block_distance_sums, "j int, k long, cluster int, c2 int, s double, c long") \
-        .withColumnRenamed("k", key)
-    per = sums.groupBy("j", key, "cluster", "c2").agg(F.sum("s").alias("s"), F.sum("c").alias("c"))
-    own = F.col("cluster") == F.col("c2")
-    point = per.groupBy("j", key, "cluster").agg(
-        F.max(F.when(own, F.col("s"))).alias("own_s"),
-        F.max(F.when(own, F.col("c"))).alias("own_c"),
-        F.min(F.when(~own & (F.col("c") > 0), F.col("s") / F.col("c"))).alias("b"))
-    a = F.col("own_s") / (F.col("own_c") - 1)
-    mx = F.greatest(a, F.col("b"))
-    s = F.when((F.col("own_c") <= 1) | F.col("b").isNull() | (mx == 0), F.lit(0.0)).otherwise((F.col("b") - a) / mx)
-    return point.select("j", key, "cluster", s.alias("s"))
-
-
-def silhouette_frame(labelled: DataFrame, key: str = KEY, block_size: int = 1024) -> DataFrame:
+    sizes = labelled.select(F.posexplode(labels).alias("j", "c")).groupBy("j", "c").count().orderBy("j", "c").collect()
+    clusters = [(r["j"], r["c"]) for r in sizes]
+    n = sum(r["count"] for r in sizes if r["j"] == 0)
+    tiles = max(1, math.ceil(n / tile_points), min(LEAST_TILES, math.ceil(n / PART_POINTS)))
+    points = labelled.select(F.pmod(F.xxhash64(key), F.lit(tiles)).cast("int").alias("tile"),
+                             F.col(key).cast("long").alias("k"), labels.alias("c"), "x")
+    packed = points.groupBy("tile").applyInPandas(_pack_tile, TILE)
+    met = packed.withColumn("_other", F.explode(F.sequence(F.lit(0), F.lit(tiles - 1)))).withColumn(
+        "pair", F.least("tile", "_other").cast("long") * tiles + F.greatest("tile", "_other")).drop("_other")
+    # A given number of partitions keeps the few bytes, which mean much work, from being put into few tasks.
+    sums = (met.repartition(min(tiles * (tiles + 1) // 2, 2_000), "pair").groupBy("pair")
+            .applyInPandas(_pair_sums(clusters), PARTIAL))
+    scores = sums.groupBy("tile", "part").applyInPandas(_point_silhouettes(clusters, [r["count"] for r in sizes]),
+                                                        "j int, k long, cluster int, s double")
+    return scores.withColumnRenamed("k", key)
+
+
+def silhouette_frame(labelled: DataFrame, key: str = KEY, tile_points: int = TILE_POINTS) -> DataFrame:
     """Per-point silhouette of the ``cluster`` labelling: (key, cluster, s)."""
-    return silhouette_frames(labelled, ["cluster"], key, block_size).drop("j")
+    return silhouette_frames(labelled, ["cluster"], key, tile_points).drop("j")
 
 
 def silhouettes(labelled: DataFrame, label_cols: list[str], key: str = KEY) -> tuple[int, list[float | None]]:

@@ -151,6 +151,20 @@ def test_silhouette_matches_brute_force(prepared):
     assert n == len(ids) and m == 120 and abs(s - expected) < 0.1
 
 
+def test_silhouette_over_many_tiles_matches_brute_force(spark):
+    pick = np.random.default_rng(7)
+    x = pick.normal(size=(300, 3)).round(1)
+    x[:40] = x[0]  # equal points are still separate points
+    labels = np.stack([pick.integers(0, 4, 300), pick.integers(0, 2, 300)], axis=1)
+    labels[5, 0] = 9  # alone in its cluster
+    points = spark.createDataFrame([(i, p.tolist(), *map(int, c)) for i, (p, c) in enumerate(zip(x, labels))],
+                                   "customer_id bigint, x array<double>, four int, two int")
+    rows = km.silhouette_frames(points, ["four", "two"], tile_points=20).collect()
+    assert sorted((r["j"], r["customer_id"], r["cluster"]) for r in rows) == [(j, i, labels[i, j]) for j in (0, 1) for i in range(300)]
+    for j in (0, 1):
+        assert np.mean([r["s"] for r in rows if r["j"] == j]) == pytest.approx(_np_silhouette(x, labels[:, j]), abs=1e-12)
+
+
 def test_kmeans_fit_laws(prepared):
     fits = km.fit_kmeans(prepared.points, [3, 4], n_starts=4, seed=42)
     ids, x = _points(prepared)
