@@ -2,12 +2,14 @@
 
 import datetime as dt
 import os
+import re
 import shutil
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
+from persona_spark.functions.exprs import digits_as_long
 from persona_spark.jobs import build_jobs, inputs, streaming_jobs, warehouse_jobs
 from persona_spark.operators import metrics as mt
 from persona_spark.operators import quality as q
@@ -16,7 +18,7 @@ from persona_spark.plans import build
 from persona_spark.plans import warehouse as wh
 from persona_spark.session import latest_version
 from persona_spark.sources import formats
-from persona_spark.sources.tables import read_source
+from persona_spark.sources.tables import read_source, with_source_row
 
 
 def folder_with(source, *names, as_folder=()):
@@ -130,6 +132,25 @@ def test_a_later_export_replaces_the_earlier_one(spark, sf0001):
     assert spark.read.parquet(latest_version(spark, f"{target}/parquet")).count() == 5
 
 
+def test_digits_are_read_without_a_pattern_per_row(spark):
+    codes = {"M12": 12, "1-0\n2": 102, "abc": None, "": None, None: None, "\u0663x\U0001f6007": 7, "9" * 20: None, "aa0b0a5": 5}
+    digits = digits_as_long("code")
+    assert "regexp" not in str(digits)
+    rows = spark.createDataFrame([(c,) for c in codes], "code string").select("code", digits.alias("n")).collect()
+    assert {r["code"]: r["n"] for r in rows} == codes
+
+
+def test_source_rows_leave_out_the_id_of_the_write(spark, tmp_path):
+    for name in ("t1", "t2"):
+        spark.range(20).repartition(3, "id").write.parquet(str(tmp_path / name))
+    os.makedirs(tmp_path / "t3")
+    os.link(next((tmp_path / "t1").glob("part-*.parquet")), tmp_path / "t3" / "own-name-01234567-89ab-cdef-0123-456789abcdef.parquet")
+    rows = [{r["source_row"] for r in with_source_row(spark.read.parquet(str(tmp_path / t)), str(tmp_path / t), one_write=True).collect()}
+            for t in ("t1", "t2", "t3")]
+    assert rows[0] == rows[1] and len(rows[0]) == 20 and all(re.fullmatch(r"/part-[0-9]{5}-c000\.snappy\.parquet:[0-9]+", r) for r in rows[0])
+    assert all(r.startswith("/own-name.parquet:") for r in rows[2])
+
+
 def test_period_filters_reach_the_scan(spark, sf0001):
     plan = inputs.fact(spark, sf0001, (2024, 2024))._jdf.queryExecution().executedPlan().toString()
     assert "GreaterThanOrEqual(year,2024)" in plan
