@@ -151,6 +151,12 @@ def test_source_rows_leave_out_the_id_of_the_write(spark, tmp_path):
     assert all(r.startswith("/own-name.parquet:") for r in rows[2])
 
 
+def test_a_daily_refresh_stages_the_lines_once(spark, sf0001, tmp_path):
+    warehouse = build.Warehouse(spark, str(tmp_path))
+    stages = build.daily_refresh(warehouse, build_jobs.sources_of(sf0001), "2026-03-15").collect()
+    assert {r["status"] for r in stages} == {"SUCCESS"} and len(os.listdir(tmp_path / "_staged")) == 1
+
+
 def test_period_filters_reach_the_scan(spark, sf0001):
     plan = inputs.fact(spark, sf0001, (2024, 2024))._jdf.queryExecution().executedPlan().toString()
     assert "GreaterThanOrEqual(year,2024)" in plan
