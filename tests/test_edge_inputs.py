@@ -132,6 +132,14 @@ def test_a_later_export_replaces_the_earlier_one(spark, sf0001):
     assert spark.read.parquet(latest_version(spark, f"{target}/parquet")).count() == 5
 
 
+def test_the_exported_csv_is_compressed_and_complete(spark, sf0001):
+    fact, target = inputs.fact(spark, sf0001), tempfile.mkdtemp(prefix="export-")
+    build.fact_export(fact, target)
+    folder = latest_version(spark, f"{target}/csv")
+    assert {f.rsplit(".", 1)[-1] for f in os.listdir(folder) if f.startswith("part-")} == {"gz"}
+    assert formats.same_bag(formats.read_csv(spark, folder, fact.schema, multiline=False), fact)
+
+
 def test_digits_are_read_without_a_pattern_per_row(spark):
     codes = {"M12": 12, "1-0\n2": 102, "abc": None, "": None, None: None, "\u0663x\U0001f6007": 7, "9" * 20: None, "aa0b0a5": 5}
     digits = digits_as_long("code")
