@@ -19,6 +19,7 @@ from persona_spark.plans import warehouse as wh
 from persona_spark.session import latest_version
 from persona_spark.sources import formats
 from persona_spark.sources.tables import read_source, with_source_row
+from persona_spark.streaming import metric_streams
 
 
 def folder_with(source, *names, as_folder=()):
@@ -165,6 +166,15 @@ def test_a_daily_refresh_stages_the_lines_once(spark, sf0001, tmp_path):
     assert {r["status"] for r in stages} == {"SUCCESS"} and len(os.listdir(tmp_path / "_staged")) == 1
 
 
+def test_slices_of_points_are_bounded(spark, tmp_path):
+    start = dt.datetime(2026, 1, 1)
+    points = spark.createDataFrame([(i, start + dt.timedelta(seconds=i)) for i in range(1_000)], "point_id long, received_at timestamp_ntz")
+    read = []
+    metric_streams.feed_by_arrival(points, str(tmp_path / "in"), lambda: read.append(spark.read.parquet(str(tmp_path / "in")).count()),
+                                   metric_streams.slices_for(points, 100))
+    assert read[-1] == 1_000 and max(b - a for a, b in zip([0, *read], read)) <= 130
+
+
 def test_period_filters_reach_the_scan(spark, sf0001):
     plan = inputs.fact(spark, sf0001, (2024, 2024))._jdf.queryExecution().executedPlan().toString()
     assert "GreaterThanOrEqual(year,2024)" in plan
