@@ -98,6 +98,9 @@ class LanguageModel:
     lexicon: frozenset[str]
 
     def __post_init__(self) -> None:
+        self.forget()
+
+    def forget(self) -> None:
         """Forget all words seen so far."""
         self.known: dict[str, int] = {}
         self.scores = np.zeros((0, len(self.languages)), np.float32)
@@ -107,12 +110,12 @@ class LanguageModel:
 
     def __setstate__(self, state: dict) -> None:
         self.__dict__.update(state)
-        self.__post_init__()
+        self.forget()
 
     def word_scores(self, texts: list[list[str]]) -> list[np.ndarray]:
         """Row numbers in ``scores`` of every text's words; new words are scored first."""
         if len(self.known) > CACHED_WORDS:
-            self.__post_init__()
+            self.forget()
         new = [w for w in dict.fromkeys(w for words in texts for w in words) if w not in self.known]
         for at in range(0, len(new), 20_000):
             part = new[at:at + 20_000]
@@ -255,5 +258,7 @@ def keep_identified(docs: DataFrame, model: LanguageModel | None, least_score: f
                 texts = [t or "" for t in part.column("text").to_pylist()]
                 found = shared.value.languages_of(texts) if shared.value else [(UNKNOWN, 0.0)] * len(texts)
                 yield part.filter(pa.array([x != UNKNOWN and p >= least_score for x, p in found], pa.bool_()))
+        if shared.value:  # an idle worker would keep the words while later steps need the memory
+            shared.value.forget()
 
     return python_ready(docs).mapInArrow(keep, docs.schema)
