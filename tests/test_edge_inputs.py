@@ -166,6 +166,27 @@ def test_a_daily_refresh_stages_the_lines_once(spark, sf0001, tmp_path):
     assert {r["status"] for r in stages} == {"SUCCESS"} and len(os.listdir(tmp_path / "_staged")) == 1
 
 
+def test_values_are_distinct_or_not(spark):
+    rows = spark.createDataFrame([("a", "x", None), ("b", "x", None), (None, "y", None), (None, None, None)], "one string, two string, none string")
+    assert [build.all_distinct(rows, c) for c in rows.columns] == [True, False, True]
+
+
+def test_equal_hashes_of_different_values_are_no_repeats(spark, monkeypatch):
+    rows = spark.createDataFrame([("a", "x"), ("b", "x")], "one string, two string")
+    monkeypatch.setattr(build.F, "xxhash64", lambda *_: F.lit(1))
+    assert [build.all_distinct(rows, c) for c in rows.columns] == [True, False]
+
+
+def test_ids_of_all_lines_are_compared_once(spark, sf0001, tmp_path, monkeypatch):
+    compared, compare = [], build.all_distinct
+    monkeypatch.setattr(build, "all_distinct", lambda df, column: compared.append(column) or compare(df, column))
+    warehouse = build.Warehouse(spark, str(tmp_path))
+    build.raw_ingest(warehouse, build_jobs.sources_of(sf0001)).collect()
+    checks = {r["model_name"]: (r["checks_run"], r["checks_failed"]) for r in build.build_models(warehouse).collect()}
+    assert compared.count("transaction_id") == 1 and "foc_id" not in compared
+    assert checks["stg_sales"] == checks["stg_foc"] == checks["transactions_unified"] == (3, 0)
+
+
 def test_slices_of_points_are_bounded(spark, tmp_path):
     start = dt.datetime(2026, 1, 1)
     points = spark.createDataFrame([(i, start + dt.timedelta(seconds=i)) for i in range(1_000)], "point_id long, received_at timestamp_ntz")
