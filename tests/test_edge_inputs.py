@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from persona_spark.functions.exprs import digits_as_long
-from persona_spark.jobs import build_jobs, inputs, streaming_jobs, warehouse_jobs
+from persona_spark.jobs import build_jobs, inputs, segmentation_jobs, streaming_jobs, warehouse_jobs
 from persona_spark.operators import metrics as mt
 from persona_spark.operators import quality as q
 from persona_spark.operators.relational import map_batches, snapshot_filter
@@ -187,6 +187,16 @@ def test_ids_of_all_lines_are_compared_once(spark, sf0001, tmp_path, monkeypatch
     assert checks["stg_sales"] == checks["stg_foc"] == checks["transactions_unified"] == (3, 0)
 
 
+def test_personas_on_the_fact_need_no_totals_per_customer(spark, sf0001, monkeypatch):
+    want = inputs.fact(spark, sf0001).withColumn("persona", F.when(F.expr("customer_id % 2 = 0 and period_key = 202401"), "Champions").otherwise("Not Active")).cache()
+    history = want.where("persona = 'Champions'").select("customer_id", "period_key", "persona").distinct()
+    assert not history.isEmpty()
+    monkeypatch.setattr(segmentation_jobs, "frozen_model", lambda *_: (None, None))
+    monkeypatch.setattr(segmentation_jobs, "monthly_personas", lambda *_: history)
+    monkeypatch.delattr(inputs, "analytics")
+    assert formats.same_bag(segmentation_jobs.fct_with_persona(spark, sf0001), want)
+
+
 def test_slices_of_points_are_bounded(spark, tmp_path):
     start = dt.datetime(2026, 1, 1)
     points = spark.createDataFrame([(i, start + dt.timedelta(seconds=i)) for i in range(1_000)], "point_id long, received_at timestamp_ntz")
