@@ -42,7 +42,7 @@ def narrow_types(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def dataset_overview(spark: SparkSession, base_dir: str) -> DataFrame:
-    return pf.dataset_overview(inputs.fact(spark, base_dir))
+    return pf.dataset_overview(inputs.keyed_fact(spark, base_dir))
 
 
 def column_profile(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -369,7 +369,7 @@ def customer_segmentation(spark: SparkSession, base_dir: str, k: int | None = No
 def executive_summary(spark: SparkSession, base_dir: str, k: int = DEFAULT_K) -> DataFrame:
     """Overview, model quality and one finding and recommendation per persona, as text rows."""
     from ..operators.profiling import dataset_overview
-    ov = dataset_overview(inputs.fact(spark, base_dir)).first()
+    ov = dataset_overview(inputs.keyed_fact(spark, base_dir)).first()
     prep, fit, lab = _fixed(spark, base_dir, k)
     lab = lab.checkpoint()
     n, s = km.silhouette(lab)

@@ -350,19 +350,23 @@ def distance_sums(x: np.ndarray, y: np.ndarray, x_in: np.ndarray, y_in: np.ndarr
     """Each point's summed distances to the other side's members of each cluster, for both sides.
 
     ``x_in`` and ``y_in`` hold 1 where a point (row) is in a cluster (column). Distances are made
-    in pieces that fit a core's cache, and each serves both sides.
+    in pieces that fit a core's cache, and each serves both sides. The differences ``a - b`` of a piece are the product
+    of (a, 1) and (1, -b): that rounds as a subtraction does, and NumPy makes it several times faster.
     """
     x_sums, y_sums = np.zeros((len(x), y_in.shape[1])), np.zeros((len(y), x_in.shape[1]))
-    xt, yt = np.ascontiguousarray(x.T), np.ascontiguousarray(y.T)
-    height, width = 32, 1024
+    x_sides = [np.stack([a, np.ones(len(x))], axis=1) for a in x.T]
+    y_sides = [np.stack([np.ones(len(y)), -b]) for b in y.T]
+    height, width = 128, 256
     space = np.empty((2, height, width))
-    for i in range(0, len(x), height):
-        for j in range(0, len(y), width):
-            rows, columns = slice(i, i + height), slice(j, j + width)
+    for j in range(0, len(y), width):
+        columns = slice(j, j + width)
+        y_parts = [np.ascontiguousarray(b[:, columns]) for b in y_sides]
+        for i in range(0, len(x), height):
+            rows = slice(i, i + height)
             total, diff = space[:, :len(x[rows]), :len(y[columns])]
             total[:] = 0.0
-            for a, b in zip(xt, yt):
-                np.subtract(a[rows, None], b[None, columns], out=diff)
+            for a, b in zip(x_sides, y_parts):
+                np.matmul(a[rows], b, out=diff)
                 np.multiply(diff, diff, out=diff)
                 np.add(total, diff, out=total)
             np.sqrt(total, out=total)

@@ -6,6 +6,7 @@ from datetime import date
 
 import pytest
 
+from persona_spark.jobs import profiling_jobs, warehouse_jobs
 from persona_spark.operators import profiling as p
 
 from .compare import spark_rows
@@ -72,3 +73,11 @@ def test_nested_columns_and_overview(spark):
     assert set(map(tuple, p.nested_columns(nested).collect())) == {("a", "OBJECT"), ("m", "OBJECT"), ("l", "ARRAY")}
     fact = spark.createDataFrame([(1, 7, 20240201), (1, 3, 20230501), (None, 7, 20240101)], "customer_id long, material_id long, date_key int")
     assert tuple(p.dataset_overview(fact).first()) == (3, 1, 2, date(2023, 5, 1), date(2024, 2, 1), [3, 7])
+
+
+def test_overview_joins_nothing_to_the_transactions(spark, odd_dir):
+    """No output needs the customer dimension, so it must not be computed from all transactions."""
+    overview = profiling_jobs.dataset_overview(spark, odd_dir)
+    assert "Join" not in overview._jdf.queryExecution().optimizedPlan().toString()
+    fact = warehouse_jobs.fct_transactions(spark, odd_dir)
+    assert overview.first()["row_count"] == fact.count() and overview.first()["customer_count"] == fact.select("customer_id").na.drop().distinct().count()
