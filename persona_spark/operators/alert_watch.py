@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from . import ordered
-from .metrics import condition_holds, episodes_from_states, readings, rule_points
+from .metrics import condition_holds, episodes_from_states, is_number, rule_points
 
 SECOND = 1_000_000
 FIRING, RECOVERY, SILENCE = "firing", "recovery", "silence"
@@ -28,7 +28,8 @@ def from_micros(at: Column) -> Column:
 
 def last_check(points: DataFrame, every: int = 30) -> int | None:
     """The last full multiple of ``every`` seconds up to the latest reading, in microseconds."""
-    latest = readings(points).agg(F.max(micros(F.col("ts")))).first()[0]
+    # Copies of a point don't change the latest time, so they need not be found.
+    latest = points.where(is_number("value")).agg(F.max(micros(F.col("ts")))).first()[0]
     return None if latest is None else latest // (every * SECOND) * (every * SECOND)
 
 

@@ -1,8 +1,10 @@
 """Live alert watch: rules are checked at fixed times over a stream of points.
 
 A check is made once the watermark has passed it, so late points within the allowed lateness
-still count. Each rule's state keeps the readings that later checks can still see, and a timer
-calls the rule when no new reading arrives. That is how an alert ends when its series falls silent.
+still count. A check looks at a rule's last N readings, so between two checks only the last N can matter. Many tasks
+pick those out first, and the one task that follows a rule sees a few readings per check, however many points
+arrive. Its state keeps the readings that later checks can still see, and a timer calls the rule when no new
+reading arrives. That is how an alert ends when its series falls silent.
 """
 
 from __future__ import annotations
@@ -21,6 +23,8 @@ from ..session import ship_package
 EVENTS = "rule_id string, alert long, at long, value double, ended_by string"
 STATE = ("ids array<long>, at array<long>, value array<double>, met array<boolean>, checked long, n int, period long, "
          "firing boolean, alert long")
+BUFFERED = 200_000  # readings that a task gathers before it drops those that no check can need
+SPREAD = 3_600  # seconds of a series that stay together in one task
 
 
 def changes(readings: pd.DataFrame, n: int, period: int, step: int, after: int, upto: int) -> Iterator[tuple[int, str, float]]:
@@ -41,8 +45,36 @@ def changes(readings: pd.DataFrame, n: int, period: int, step: int, after: int,
             yield max(first, until + step), SILENCE, value
 
 
+def last_readings(readings: pd.DataFrame, step: int) -> pd.DataFrame:
+    """The last ``most`` different readings of each series before each check, in order of time."""
+    ordered = readings.drop_duplicates(["name", "at", "point_id"]).sort_values(["at", "point_id"])
+    later = ordered.groupby(["name", -(-ordered["at"] // step)]).cumcount(ascending=False)
+    return ordered[later < ordered["most"]]
+
+
+def thin_out(batches: Iterator[pd.DataFrame], step: int) -> Iterator[pd.DataFrame]:
+    """``last_readings`` of a partition, and the time of its latest point as a row without a series.
+
+    That row moves the watermark as the point would, also when the point has no value or no rule.
+    """
+    kept, waiting, latest = None, [], None
+    for points in batches:
+        if not len(points):
+            continue
+        latest = points["at"].max() if latest is None else max(latest, points["at"].max())
+        waiting.append(points[points["value"].notna() & points["most"].notna()])
+        if sum(map(len, waiting)) >= max(BUFFERED, 0 if kept is None else len(kept)):
+            kept, waiting = last_readings(pd.concat([*([] if kept is None else [kept]), *waiting]), step), []
+    if latest is not None:
+        yield pd.DataFrame([(None, latest, None, None)], columns=["name", "at", "point_id", "value"])
+        kept = last_readings(pd.concat([*([] if kept is None else [kept]), *waiting]), step)
+        yield kept[["name", "at", "point_id", "value"]]
+
+
 def watch_step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState, every: int) -> Iterator[pd.DataFrame]:
     """Take in a rule's new readings and make all checks that the watermark has passed."""
+    if key[0] is None:  # points that no rule watches
+        return
     step = every * SECOND
     known = pd.DataFrame({"point_id": [], "at": [], "value": [], "met": []}).astype({"point_id": "int64", "at": "int64", "value": "float64", "met": "bool"})
     checked, n, period, firing, alert = 0, 0, 0, False, 0
@@ -77,12 +109,17 @@ def watch_stream(points: DataFrame, rules: DataFrame, every: int = 30, lateness:
     enabled = rules.where("enabled and datapoints_to_alarm >= 1").select(
         "rule_id", "metric_name", "condition", "threshold", F.col("datapoints_to_alarm").alias("n"),
         (F.col("evaluation_period").cast("long") * SECOND).alias("period"))
-    timed = points.withColumn("event_time", F.col("ts").cast("timestamp")).withWatermark("event_time", lateness)
-    # Dropping copies first also keeps the filters below from being moved ahead of the watermark.
-    unique = timed.dropDuplicates(["point_id", "event_time"])
-    valid = unique.where(F.col("value").isNotNull() & ~F.isnan("value")).join(enabled, F.col("name") == F.col("metric_name"))
+    most = enabled.groupBy(F.col("metric_name").alias("name")).agg(F.max("n").alias("most"))
+    at = micros(F.col("ts"))
+    # All points stay until the watermark is taken: null and NaN values and unwatched series also tell the time.
+    # Series are spread over tasks by time, and copies of a point meet in one of them.
+    spread = (points.select("name", at.alias("at"), "point_id", "value").join(F.broadcast(most), "name", "left")
+              .repartition("name", F.floor(F.col("at") / (SPREAD * SECOND))))
+    thinned = spread.mapInPandas(lambda batches: thin_out(batches, every * SECOND), "name string, at long, point_id long, value double")
+    timed = thinned.withColumn("event_time", F.timestamp_micros("at")).withWatermark("event_time", lateness)
+    watched = timed.join(F.broadcast(enabled), F.col("name") == F.col("metric_name"), "left")
     met = F.coalesce(condition_holds(F.col("value"), F.col("condition"), F.col("threshold")), F.lit(False))
-    series = valid.select("rule_id", "event_time", "point_id", micros(F.col("ts")).alias("at"), "value", met.alias("met"), "n", "period")
+    series = watched.select("rule_id", "event_time", "point_id", "at", "value", met.alias("met"), "n", "period")
     return series.groupBy("rule_id").applyInPandasWithState(
         lambda key, batches, state: watch_step(key, batches, state, every), EVENTS, STATE, "append", GroupStateTimeout.EventTimeTimeout)
 

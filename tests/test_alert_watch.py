@@ -5,12 +5,14 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from persona_spark.jobs import streaming_jobs
 from persona_spark.operators import alert_watch as aw
 from persona_spark.operators import metrics as mt
+from persona_spark.streaming import alert_watch_stream as watch
 from persona_spark.streaming import metric_streams as ms
 
 from .test_monitoring import POINTS_SCHEMA, RULES_SCHEMA, T0
@@ -78,3 +80,14 @@ def test_streams_take_points_by_arrival_whatever_the_files(spark, folder):
     assert rows(streaming_jobs.metric_alert_stream(spark, folder)) == rows(mt.alert_episodes(ms.accepted_points(points), rules))
     got = streaming_jobs.metric_window_stream(spark, folder, lateness="30 minutes").select("name", "window_start", "point_count", F.round("sum_value", 6))
     assert rows(got) == rows(mt.tumbling_window_stats(points).select("name", "window_start", "point_count", F.round("sum_value", 6)))
+
+
+def test_a_rule_gets_few_readings_however_many_points_arrive():
+    """Only the last N readings before a check can matter; the latest time stays known, also from points that don't count."""
+    step = 30 * aw.SECOND
+    points = pd.DataFrame({"name": "cpu", "at": [i * 1_000 for i in range(1, 90_001)], "point_id": range(90_000), "value": 1.0, "most": 2.0})
+    others = pd.DataFrame({"name": ["cpu", "disk"], "at": [91 * aw.SECOND, 95 * aw.SECOND], "point_id": [-1, -2], "value": [None, 1.0], "most": [2.0, None]})
+    batches = [points.iloc[i::9] for i in range(9)] + [points.iloc[-500:], others]
+    clock, kept = watch.thin_out(iter(batches), step)
+    assert clock.values.tolist() == [[None, 95 * aw.SECOND, None, None]]
+    assert kept["at"].tolist() == [t for check in (1, 2, 3) for t in (check * step - 1_000, check * step)]
