@@ -1,7 +1,8 @@
 """Live dashboard feed: every 30 seconds, each series' latest value, statistics and retained points.
 
-Windows of five minutes slide over the stream. Their state is a few numbers and a quantile sketch for each series and
-window, however many points arrive, and partial results are combined before the shuffle. Once
+Windows of five minutes slide over the stream. Each point is added once, to the stretch between two refreshes in which it
+lies, and every window is put together from the stretches it covers. Their state is a few numbers and a quantile sketch for each series and
+stretch or window, however many points arrive, and partial results are combined before the shuffle. Once
 a window closes, a second step per series adds up how many points lie within retention. It sees one
 row per refresh, not the points, and forgets counts that retention no longer needs.
 """
@@ -65,15 +66,26 @@ def window_stream(points: DataFrame, every: int = 30, width: int = 300, lateness
     timed = points.withColumn("event_time", F.col("ts").cast("timestamp")).withWatermark("event_time", lateness)
     # Dropping copies first also keeps the filter below from being moved ahead of the watermark.
     valid = timed.dropDuplicates(["point_id", "event_time"]).where(F.col("value").isNotNull() & ~F.isnan("value"))
-    # Windows leave out their end, so one microsecond more takes in the points at the refresh itself.
-    window = F.window("event_time", f"{width} seconds 1 microsecond", f"{every} seconds")
-    age = F.col("at") - F.unix_micros("event_time")
-    windows = valid.withColumn("w", window).withColumn("at", F.unix_micros(F.col("w.start")) + width * SECOND)
+    # Stretches between two refreshes take in their end: windows leave theirs out, so they start one microsecond later.
+    # Points exactly at a refresh are kept apart, as the window that begins there still needs them, but not the others.
+    stretch = F.window("event_time", f"{every} seconds", startTime="1 microsecond")
+    edge = F.unix_micros("event_time") % (every * SECOND) == 0
+    parts = valid.groupBy("name", stretch.alias("stretch"), edge.alias("edge")).agg(
+        F.max_by("value", F.struct("event_time", "point_id")).alias("latest"), F.max(F.struct("event_time", "point_id")).alias("latest_point"),
+        F.count("value").alias("n"), F.min("value").alias("least"), F.max("value").alias("most"), F.sum("value").alias("total"),
+        F.kll_sketch_agg_double("value", F.lit(SKETCH_SIZE)).alias("sketch"))
+    parts = parts.withColumn("time", F.window_time("stretch"))
+    end = F.unix_micros("time")
+    window = F.window("time", f"{width} seconds 1 microsecond", f"{every} seconds")
+    windows = parts.withColumn("w", window).withColumn("at", F.unix_micros(F.col("w.start")) + width * SECOND)
+    windows = windows.where(F.col("edge") | (end > F.unix_micros(F.col("w.start"))))
+    newest = end == F.col("at")
     return (windows.groupBy("name", "w").agg(
-        F.max("at").alias("at"), F.max_by("value", F.struct("event_time", "point_id")).alias("latest_value"), F.count("value").alias("point_count"),
-        F.min("value").alias("min_value"), F.max("value").alias("max_value"), F.avg("value").alias("mean_value"),
-        F.kll_sketch_get_quantile_double(F.kll_sketch_agg_double("value", F.lit(SKETCH_SIZE)), F.lit(0.5)).alias("median_value"),
-        F.count_if(age < every * SECOND).alias("fresh"), F.count_if(age == 0).alias("edge")).drop("w"))
+        F.max("at").alias("at"), F.max_by("latest", "latest_point").alias("latest_value"), F.sum("n").alias("point_count"),
+        F.min("least").alias("min_value"), F.max("most").alias("max_value"), (F.sum("total") / F.sum("n")).alias("mean_value"),
+        F.kll_sketch_get_quantile_double(F.kll_merge_agg_double("sketch", F.lit(SKETCH_SIZE)), F.lit(0.5)).alias("median_value"),
+        F.coalesce(F.sum(F.when(newest, F.col("n"))), F.lit(0)).alias("fresh"),
+        F.coalesce(F.sum(F.when(newest & F.col("edge"), F.col("n"))), F.lit(0)).alias("edge")).drop("w"))
 
 
 def feed_stream(windows: DataFrame, retention_days: int = 7, max_points: int = 1000) -> DataFrame:

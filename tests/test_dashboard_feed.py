@@ -62,3 +62,10 @@ def test_retention_and_restarts(spark, most):
     feed.run_feed_stream(points, out, **options)
     until = int((START - datetime(1970, 1, 1)).total_seconds() + 300_000) * 1_000_000
     check(feed.read_feed(spark, out, until).collect(), expected(pd.DataFrame(rows, columns=["point_id", "name", "ts", "value"]), timedelta(days=1), most))
+
+
+def test_points_are_summed_up_before_they_are_copied_into_windows(spark):
+    """Every point lies in ten windows or more, so copying the points themselves would make ten times the rows."""
+    points = spark.createDataFrame([(1, "a", START, 1.0)], "point_id long, name string, ts timestamp_ntz, value double")
+    plan = feed.window_stream(points)._jdf.queryExecution().optimizedPlan().toString()
+    assert "kll_sketch_agg_double" in plan[plan.rindex("Expand"):]
