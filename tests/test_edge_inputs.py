@@ -187,6 +187,33 @@ def test_ids_of_all_lines_are_compared_once(spark, sf0001, tmp_path, monkeypatch
     assert checks["stg_sales"] == checks["stg_foc"] == checks["transactions_unified"] == (3, 0)
 
 
+def test_numbered_ids_are_compared_without_a_row_each(spark, monkeypatch):
+    ids = spark.range(1_000).select(F.concat(F.lit("S:/part-"), (F.col("id") % 2).cast("string"), F.lit(":"), F.col("id").cast("string")).alias("line"))
+    twice = ids.union(ids.where("line = 'S:/part-1:77'"))
+    padded = spark.createDataFrame([("S:/a:1",), ("S:/a:01",), ("S:/a:x",), (None,)], "line string")
+    assert [build.all_distinct(df, "line") for df in (twice, padded)] == [False, True]
+    monkeypatch.delattr(build.F, "count_distinct")
+    assert build.all_distinct(ids, "line")
+
+
+def test_lines_find_their_customer_without_being_sorted(spark, sf0001, tmp_path, monkeypatch):
+    plans, write = {}, build.Warehouse.write_table
+    monkeypatch.setattr(build.Warehouse, "write_table", lambda self, table, df: plans.update(
+        {table: df._jdf.queryExecution().executedPlan().toString()}) or write(self, table, df))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        warehouse = build.Warehouse(spark, str(tmp_path))
+        build.raw_ingest(warehouse, build_jobs.sources_of(sf0001)).collect()
+        build.build_models(warehouse)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "BroadcastHashJoin" in plans["fct_transactions"] and "SortMergeJoin" not in plans["fct_transactions"]
+    assert formats.same_bag(warehouse.read("dim_material"), wh.dim_material(warehouse.read("transactions_unified")))
+    metrics = wh.customer_material_metrics(warehouse.read("transactions_unified"), "all", last_activity=True)
+    assert formats.same_bag(warehouse.read("customer_summary"), wh.customer_summary(metrics))
+
+
 def test_personas_on_the_fact_need_no_totals_per_customer(spark, sf0001, monkeypatch):
     want = inputs.fact(spark, sf0001).withColumn("persona", F.when(F.expr("customer_id % 2 = 0 and period_key = 202401"), "Champions").otherwise("Not Active")).cache()
     history = want.where("persona = 'Champions'").select("customer_id", "period_key", "persona").distinct()
